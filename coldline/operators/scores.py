@@ -128,3 +128,27 @@ SELECT temperature_score, traceability_score,
        CAST(excursions_30d AS BIGINT) AS excursions_30d
 FROM t, r
 """
+
+
+OVERALL_SCORE_SQL = """
+WITH u AS (SELECT DISTINCT ON (id) id, location,
+                  CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
+                  recorded_at, is_excursion
+           FROM temperature_logs WHERE recorded_at >= {start} AND recorded_at <= {as_of}),
+t1 AS (SELECT coalesce(round(count(*) FILTER (WHERE NOT is_excursion) * 100.0 / nullif(count(*), 0), 1), 0.0)
+                  AS v FROM u),
+t2 AS (SELECT coalesce(round(count(*) FILTER (WHERE temperature >= min_t AND temperature <= max_t) * 100.0
+                             / nullif(count(*), 0), 1), 0.0) AS v
+       FROM u JOIN thresholds t ON u.location = t.location),
+r1 AS (SELECT round(count(raw_material_batch) * 100.0 / greatest(count(*), 1), 1) AS v
+       FROM batches WHERE production_date >= {first_day} AND production_date <= {today}),
+r2 AS (SELECT coalesce(round(count(*) FILTER (WHERE raw_material_batch IS NOT NULL AND raw_material_batch <> '')
+                             * 100.0 / nullif(count(*), 0), 1), 0.0) AS v FROM batches),
+s AS (SELECT coalesce(round(count(*) FILTER (WHERE concession_required IS NOT TRUE) * 100.0
+                            / nullif(count(*), 0), 1), 100.0) AS v
+      FROM batches WHERE production_date >= {first_day} AND production_date <= {today}),
+m AS (SELECT 'mean' AS mode, round((t1.v + r1.v) / 2, 1) AS score FROM t1, r1
+      UNION ALL SELECT 'weighted2', round(0.4 * t2.v + 0.4 * r2.v, 1) FROM t2, r2
+      UNION ALL SELECT 'weighted3', round(0.4 * t2.v + 0.4 * r2.v + 0.2 * s.v, 1) FROM t2, r2, s)
+SELECT mode, score, CASE WHEN score >= 85 THEN 'PASS' ELSE 'FAIL' END AS status FROM m
+"""

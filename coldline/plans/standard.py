@@ -8,16 +8,25 @@ need another instant call the operators directly.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coldline.operators import (allergens, production, scores, shelf_life, temperature,
-                                timeseries, trace)
 from coldline.functions import codes
+from coldline.operators import (allergens, erp, production, quality, questions, retrieval,
+                                scores, shelf_life, signals, temperature, timeseries, trace)
+from coldline.plans import jobs
+from coldline.session import ensure_checkpoint_root, run_folder
 from coldline.sources.tables import read_table
+from coldline.streaming import streams
 
 REPORT_AS_OF = "2025-12-31T12:00:00+00:00"
 TREND_LOCATION = "Zone A"
 ALLERGEN_SEARCH_TERM = "nuts"
+FEFO_CERTIFICATION = "GG"
+# The service dashboards look back one day from the report instant.
+SIGNALS_WINDOW_SECONDS = 86_400
+CATALOG_DATABASE = "compliance"
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -157,7 +166,7 @@ def fefo_despatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fefo_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shelf_life.fefo_filtered(_t(spark, tables_dir, "batches"),
                                     _t(spark, tables_dir, "products"), REPORT_AS_OF,
-                                    certification="GG")
+                                    certification=FEFO_CERTIFICATION)
 
 
 def fefo_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +226,12 @@ def allergen_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def allergen_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return allergens.allergen_matrix(_t(spark, tables_dir, "products"))
+    """Long-form matrix; the wide matrix is exported as CSV alongside."""
+    ensure_checkpoint_root(spark)
+    products = _t(spark, tables_dir, "products")
+    names = allergens.allergen_vocabulary(products)
+    jobs.export_allergen_matrix(spark, products, run_folder(spark, "allergen_matrix"))
+    return allergens.allergen_matrix(products, names)
 
 
 def allergen_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,3 +262,139 @@ def detect_code_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_julian(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codes.encode_julian(_t(spark, tables_dir, "batches"))
+
+
+# Data quality
+
+def validate_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations, read back from the quarantine written next to the passing rows."""
+    ensure_checkpoint_root(spark)
+    return jobs.validated_batches(spark, _t(spark, tables_dir, "batches"),
+                                  run_folder(spark, "validated_batches"))
+
+
+def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_readings(_t(spark, tables_dir, "temperature_logs"), REPORT_AS_OF)
+
+
+def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _t(spark, tables_dir, "batches")
+    t = _t(spark, tables_dir, "temperature_logs")
+    return quality.validation_summary([
+        ("batches", b, quality.validate_batches(b)),
+        ("temperature_logs", t, quality.validate_readings(t, REPORT_AS_OF))])
+
+
+# ERP exports
+
+def erp_file_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erp.erp_file_format(_t(spark, tables_dir, "erp_exports"))
+
+
+def erp_report_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erp.erp_report_metadata(_t(spark, tables_dir, "erp_exports"))
+
+
+def erp_report_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erp.erp_report_layout(_t(spark, tables_dir, "erp_exports"))
+
+
+# Questions and procedures
+
+def question_intent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return questions.question_intent(_t(spark, tables_dir, "questions"))
+
+
+def intent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return questions.intent_counts(_t(spark, tables_dir, "questions"))
+
+
+def sop_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retrieval.sop_index(_t(spark, tables_dir, "sop_documents"))
+
+
+def sop_naive_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retrieval.sop_naive_search(_t(spark, tables_dir, "sop_documents"),
+                                      _t(spark, tables_dir, "questions"))
+
+
+def sop_snippets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs, qs = _t(spark, tables_dir, "sop_documents"), _t(spark, tables_dir, "questions")
+    return retrieval.sop_snippets(docs, qs, retrieval.sop_naive_search(docs, qs))
+
+
+# Service signals
+
+def golden_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.golden_signals(_t(spark, tables_dir, "request_log"), REPORT_AS_OF,
+                                  SIGNALS_WINDOW_SECONDS)
+
+
+def golden_signals_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.golden_signals_by_route(_t(spark, tables_dir, "request_log"), REPORT_AS_OF,
+                                           SIGNALS_WINDOW_SECONDS)
+
+
+def error_rate_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.error_rate_alarms(_t(spark, tables_dir, "request_log"))
+
+
+def latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.latency_percentiles_approx(_t(spark, tables_dir, "request_log"))
+
+
+# Streams (run to completion over the tables as they stand)
+
+def golden_signals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_root(spark)
+    f = streams.stream_folders(run_folder(spark, "golden_signals_stream"))
+    streams.run_available(streams.start_golden_signals(
+        spark, tables_dir, f["store"], f["table"], f["checkpoint"], available_now=True,
+        pathGlobFilter="request_log.parquet"))
+    return streams.read_output(spark, f["table"], [
+        "window_start", "window_end", "total_requests", "rps", "error_count", "error_rate",
+        "p50", "p95", "p99"])
+
+
+def reading_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_root(spark)
+    f = streams.stream_folders(run_folder(spark, "reading_ingest_stream"))
+    streams.run_available(streams.start_reading_ingest(
+        spark, tables_dir, f["table"], f["checkpoint"], available_now=True,
+        pathGlobFilter="temperature_logs.parquet"))
+    return streams.read_output(spark, f["table"], [
+        "id", "location", "temperature", "recorded_at", "recorded_by", "is_excursion",
+        "received_at", "lateness_seconds"])
+
+
+def excursion_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_root(spark)
+    f = streams.stream_folders(run_folder(spark, "excursion_alert_stream"))
+    streams.run_available(streams.start_excursion_alerts(
+        spark, tables_dir, _t(spark, tables_dir, "thresholds"), f["table"], f["checkpoint"],
+        available_now=True, pathGlobFilter="temperature_logs.parquet"))
+    return streams.read_output(spark, f["table"], [
+        "id", "location", "temperature", "recorded_at", "threshold_min", "threshold_max",
+        "severity"])
+
+
+# Jobs
+
+def nightly_compliance_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_root(spark)
+    return jobs.nightly_compliance_reports(spark, tables_dir,
+                                           run_folder(spark, "nightly_compliance_reports"))
+
+
+def compliance_tables_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_root(spark)
+    location = run_folder(spark, "catalog")
+    database = CATALOG_DATABASE + "_" + os.path.basename(location)[:12]
+    return jobs.compliance_tables_refresh(spark, tables_dir, database, location)
+
+
+def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_root(spark)
+    return jobs.audit_report(spark, _t(spark, tables_dir, "temperature_logs"),
+                             _t(spark, tables_dir, "batches"), REPORT_AS_OF,
+                             run_folder(spark, "audit_summary"))

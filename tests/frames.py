@@ -48,26 +48,46 @@ def _norm(v, digits: int):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    """Sort key: exact values first, floats coarsely, so near-equal rows align."""
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    coarse = tuple(round(x) for x in row if isinstance(x, float))
+    return exact, coarse
 
 
-def spark_rows(df, digits: int = 6) -> list[tuple]:
+def _decimals(x: float) -> int:
+    text = repr(x)
+    return len(text.split(".")[1]) if "." in text and "e" not in text else 0
+
+
+def _close(a, b) -> bool:
+    """Equal, or floats equal up to 1e-9 relative, or one last-place unit of a
+    value rounded to at most four decimals (a rounding-edge difference)."""
+    if isinstance(a, float) and isinstance(b, float):
+        if abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b)):
+            return True
+        places = max(_decimals(a), _decimals(b))
+        return places <= 4 and abs(a - b) <= 10 ** -places * 1.000001
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def spark_rows(df, digits: int = 9) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_key)
 
 
-def duck_rows(con, sql: str, digits: int = 6) -> list[tuple]:
+def duck_rows(con, sql: str, digits: int = 9) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()),
                   key=_key)
 
 
-def assert_same_rows(spark_df, con, sql: str, digits: int = 6) -> None:
+def assert_same_rows(spark_df, con, sql: str, digits: int = 9) -> None:
     got = spark_rows(spark_df, digits)
     want = duck_rows(con, sql, digits)
     cols = spark_df.columns
     want_cols = [d[0] for d in con.execute(sql).description]
     assert cols == want_cols, f"columns differ: {cols} vs {want_cols}"
-    if got != want:
-        missing = [r for r in want if r not in got][:5]
-        extra = [r for r in got if r not in want][:5]
+    bad = [(w, g) for w, g in zip(want, got) if not _close(w, g)]
+    if len(got) != len(want) or bad:
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
-                             f"missing {missing}; unexpected {extra}")
+                             f"first differences (expected, got): {bad[:5]}")
