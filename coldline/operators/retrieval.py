@@ -3,7 +3,7 @@
 Search is substring-based: a query term scores every occurrence inside a
 document, including inside longer words. To avoid scoring every (question,
 document) pair, documents are indexed by their character trigrams; each term
-is looked up by its rarest trigram, and only documents holding that trigram
+is looked up by its first trigram, and only documents holding that trigram
 are counted exactly. Every term is at least three characters long, so any
 document that contains it is among the candidates.
 """
@@ -64,31 +64,34 @@ def query_terms(questions: DataFrame) -> DataFrame:
             .select("question_id", F.posexplode(terms).alias("pos", "term")))
 
 
-def _trigrams(text: Column) -> Column:
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))),
-        lambda i: F.substring(text, i, 3)))
+# Every overlapping run of three characters, found in one regular-expression pass.
+TRIGRAM_PATTERN = r"(?s)(?=(.{3}))"
+
+
+def trigram_rows(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Distinct (key, tri) rows: the overlapping character trigrams of ``text``."""
+    tris = F.regexp_extract_all(F.col(text), F.lit(TRIGRAM_PATTERN), 1)
+    return df.select(key, F.explode(tris).alias("tri")).distinct()
 
 
 def term_hits(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """(term, path, hits): non-overlapping occurrences of each term in each document
-    that contains it, found through the trigram index."""
+    that contains it.
+
+    Candidates come from the trigram index: a document holding the term holds
+    its first trigram. Each candidate is then counted exactly; the count is
+    pinned in an aggregate so the optimizer cannot re-evaluate it after the
+    fan-out to questions.
+    """
     lowered = docs.select("path", F.lower("body").alias("_lb"))
-    doc_tri = (lowered.select("path", F.explode(_trigrams(F.col("_lb"))).alias("tri"))
-               .where(F.length("tri") == 3))
-    tri_df = doc_tri.groupBy("tri").agg(F.count(F.lit(1)).alias("df"))
-    distinct_terms = terms.select("term").distinct()
-    term_tri = distinct_terms.select("term", F.explode(_trigrams(F.col("term"))).alias("tri"))
-    rarest = (term_tri.join(tri_df, "tri", "left")
-              .groupBy("term")
-              .agg(F.min_by("tri", F.coalesce(F.col("df"), F.lit(0))).alias("tri"),
-                   F.min(F.coalesce(F.col("df"), F.lit(0))).alias("_df"))
-              .where(F.col("_df") > 0))
-    cand = rarest.select("term", "tri").join(doc_tri, "tri").select("term", "path")
-    counted = cand.join(lowered, "path").withColumn(
-        "hits", ((F.length("_lb") - F.length(F.replace(F.col("_lb"), F.col("term"), F.lit(""))))
-                 / F.length("term")).cast("long"))
-    return counted.where(F.col("hits") > 0).select("term", "path", "hits")
+    doc_tri = trigram_rows(lowered, "path", "_lb")
+    first = terms.select("term").distinct().select("term", F.substring("term", 1, 3).alias("tri"))
+    cand = first.join(doc_tri, "tri").select("term", "path")
+    lb, term = F.col("_lb"), F.col("term")
+    hits = ((F.length(lb) - F.length(F.replace(lb, term, F.lit("")))) / F.length(term)).cast("long")
+    return (cand.join(lowered, "path")
+            .groupBy("term", "path").agg(F.max(hits).alias("hits"))
+            .where(F.col("hits") > 0))
 
 
 def sop_naive_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K) -> DataFrame:
