@@ -58,7 +58,7 @@ def file_rows(exports: DataFrame) -> DataFrame:
     """Per file: encoding, separator, line count and the non-empty rows as cells."""
     encoding, text = decoded_text(F.col("content"))
     base = exports.select("path", encoding.alias("encoding"), text_lines(text).alias("_lines"))
-    sep = separator(F.col("_lines")[0])
+    sep = separator(F.get(F.col("_lines"), 0))
     rows = F.filter(F.col("_lines"), lambda l: l != "")
     return base.select(
         "path", "encoding", sep.alias("separator"), F.size("_lines").cast("long").alias("lines"),
@@ -74,7 +74,7 @@ def erp_file_format(exports: DataFrame) -> DataFrame:
     encoding, text = decoded_text(F.col("content"))
     lines = text_lines(text)
     return exports.select("path", encoding.alias("encoding"),
-                          separator(lines[0]).alias("separator"),
+                          separator(F.get(lines, 0)).alias("separator"),
                           F.size(lines).cast("long").alias("lines"))
 
 
@@ -82,13 +82,13 @@ def erp_report_metadata(exports: DataFrame) -> DataFrame:
     """Title, report date and generation stamp from the top rows of each export."""
     rows = file_rows(exports)
     top = F.transform(F.slice(F.col("cells"), 1, METADATA_ROWS), _row_text)
-    title = strip_ws(top[0])
+    title = strip_ws(F.get(top, 0))
     dated = F.filter(top, lambda t: t.rlike(DATE_PATTERN))
     stamped = F.filter(top, lambda t: t.rlike(STAMP_PATTERN))
     return rows.select(
         "path",
         F.when(F.length(title) > MIN_TITLE_CHARS, title).alias("report_title"),
-        F.when(F.size(dated) > 0, F.regexp_extract(dated[0], DATE_PATTERN, 1)).alias("report_date"),
+        F.when(F.size(dated) > 0, F.regexp_extract(F.get(dated, 0), DATE_PATTERN, 1)).alias("report_date"),
         F.when(F.size(stamped) > 0,
                strip_ws(F.regexp_extract(F.element_at(stamped, -1), STAMP_PATTERN, 1)))
         .alias("generated"))
@@ -128,7 +128,7 @@ def erp_report_layout(exports: DataFrame) -> DataFrame:
         return ~_has_any(text_at(i), HEADER_STOP_WORDS) & (short >= MIN_HEADER_CELLS)
 
     candidates = F.filter(_indexes(F.least(n, F.lit(HEADER_SCAN_ROWS))), header_like)
-    header = F.when((n >= MIN_REPORT_ROWS) & (F.size(candidates) > 0), candidates[0])
+    header = F.when((n >= MIN_REPORT_ROWS) & (F.size(candidates) > 0), F.get(candidates, 0))
     non_empty = F.filter(_indexes(n), filled)
     tail = F.when(F.size(non_empty) <= FOOTER_SCAN_ROWS, non_empty).otherwise(
         F.slice(non_empty, -FOOTER_SCAN_ROWS, FOOTER_SCAN_ROWS))

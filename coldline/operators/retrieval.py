@@ -37,7 +37,7 @@ def _file_stem(path: Column) -> Column:
 def title(path: Column, body: Column) -> Column:
     """First non-blank line ('#' heading marks removed), else a name from the path."""
     lines = F.transform(F.split(body, r"\r\n|\r|\n"), lambda l: strip_ws(l))
-    first = F.filter(lines, lambda l: l != "")[0]
+    first = F.get(F.filter(lines, lambda l: l != ""), 0)
     fallback = F.initcap(F.regexp_replace(_file_stem(path), "-", " "))
     heading = strip_ws(F.regexp_replace(first, "^#+", ""))
     return (F.when(first.isNull(), fallback)
@@ -119,7 +119,7 @@ def sop_snippets(docs: DataFrame, questions: DataFrame, hits: DataFrame) -> Data
     rows = hits.join(terms, "question_id").join(body, "path")
     lb = F.lower(F.col("body"))
     found = F.filter(F.transform(F.col("_t"), lambda s: F.position(s["term"], lb)), lambda p: p > 0)
-    start = F.coalesce(F.greatest(found[0] - 1 - SNIPPET_LEAD, F.lit(0)), F.lit(0))
+    start = F.coalesce(F.greatest(F.get(found, 0) - 1 - SNIPPET_LEAD, F.lit(0)), F.lit(0))
     raw = F.substring(F.col("body"), start + 1, SNIPPET_CHARS)
     text = strip_ws(F.regexp_replace(raw, r"(?U)\s+", " "))
     more = F.length("body") > start + SNIPPET_CHARS
