@@ -200,3 +200,17 @@ v AS (
   WHERE recorded_at > {as_of})
 SELECT id, field, rule, value, field || ' failed ' || rule || ' check' AS message FROM v
 """
+
+VALIDATION_SUMMARY_SQL = """
+WITH vb AS ({batches}),
+vr AS ({readings}),
+s AS (
+  SELECT 'batches' AS "table", (SELECT count(DISTINCT id) FROM batches) AS total_rows,
+         (SELECT count(DISTINCT id) FROM vb) AS failed_rows, (SELECT count(*) FROM vb) AS violations
+  UNION ALL
+  SELECT 'temperature_logs', (SELECT count(DISTINCT id) FROM temperature_logs),
+         (SELECT count(DISTINCT id) FROM vr), (SELECT count(*) FROM vr))
+SELECT "table", total_rows, total_rows - failed_rows AS passed_rows, failed_rows, violations,
+       CASE WHEN failed_rows = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM s
+"""

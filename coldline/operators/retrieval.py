@@ -151,3 +151,47 @@ SELECT path,
        CAST(octet_length(encode(body)) AS BIGINT) AS size_bytes
 FROM f
 """
+
+_INDEXED_DOCS_SQL = r"""
+d AS (SELECT path, body, lower(body) AS lb FROM sop_documents
+      WHERE regexp_matches(lower(path), '\.(md|txt)$')
+        AND NOT (position('/' IN path) = 0 AND lower(path) = 'readme.md')
+        AND regexp_replace(body, '^\s+|\s+$', '', 'g') <> ''),
+q AS (SELECT question_id, question, unnest(list_filter(
+             regexp_extract_all(lower(question), '[\p{L}\p{N}_]+'), lambda t: length(t) >= 3)) AS term,
+             generate_subscripts(list_filter(
+             regexp_extract_all(lower(question), '[\p{L}\p{N}_]+'), lambda t: length(t) >= 3), 1) AS pos
+      FROM questions
+      WHERE question IS NOT NULL AND regexp_replace(question, '^\s+|\s+$', '', 'g') <> '')"""
+
+SOP_NAIVE_SEARCH_SQL = r"""
+WITH {docs},
+s AS (SELECT q.question_id, d.path,
+             sum((length(d.lb) - length(replace(d.lb, q.term, ''))) // length(q.term))
+                 / greatest(length(any_value(d.body)), 1) AS score
+      FROM q, d GROUP BY q.question_id, d.path),
+r AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, path) AS rank
+      FROM s WHERE score > 0)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, path, round(score, 4) AS score
+FROM r WHERE rank <= 3
+""".replace("{docs}", _INDEXED_DOCS_SQL.strip())
+
+SOP_SNIPPETS_SQL = r"""
+WITH {docs},
+s AS (SELECT q.question_id, d.path,
+             sum((length(d.lb) - length(replace(d.lb, q.term, ''))) // length(q.term))
+                 / greatest(length(any_value(d.body)), 1) AS score
+      FROM q, d GROUP BY q.question_id, d.path),
+r AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, path) AS rank
+      FROM s WHERE score > 0),
+h AS (SELECT * FROM r WHERE rank <= 3),
+f AS (SELECT h.question_id, h.rank, h.path,
+             coalesce(greatest(arg_min(instr(d.lb, q.term), q.pos) FILTER (WHERE instr(d.lb, q.term) > 0)
+                               - 1 - 160, 0), 0) AS start
+      FROM h JOIN d ON d.path = h.path JOIN q ON q.question_id = h.question_id
+      GROUP BY h.question_id, h.rank, h.path)
+SELECT f.question_id, CAST(f.rank AS INTEGER) AS rank, f.path,
+       regexp_replace(regexp_replace(substr(d.body, f.start + 1, 320), '\s+', ' ', 'g'), '^\s+|\s+$', '', 'g')
+         || CASE WHEN length(d.body) > f.start + 320 THEN '...' ELSE '' END AS snippet
+FROM f JOIN d ON d.path = f.path
+""".replace("{docs}", _INDEXED_DOCS_SQL.strip())

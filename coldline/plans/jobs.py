@@ -1,9 +1,11 @@
 """Batch jobs that write their results: nightly reports, catalog refresh, exports.
 
 Jobs write under an output folder given by the caller (on a cluster, shared
-storage such as the folder named by ``spark.checkpoint.dir``). Row counts are
-read back from what was written, so a job's report describes its output, not
-its plan.
+storage such as the folder named by ``spark.checkpoint.dir``). Only the nightly
+reports and the catalog tables replace earlier output, as those jobs are meant
+to; the other jobs refuse to write over an existing folder. Row counts are read
+back from what was written, so a job's report describes its output, not its
+plan.
 """
 
 from __future__ import annotations
@@ -77,7 +79,7 @@ def audit_report(spark: SparkSession, logs: DataFrame, batches: DataFrame,
     """Write the one-row audit summary as a JSON report and read it back."""
     summary = scores.audit_summary(logs, batches, as_of)
     path = os.path.join(out_dir, "audit_summary")
-    summary.coalesce(1).write.mode("overwrite").json(path)
+    summary.coalesce(1).write.json(path)
     return spark.read.schema(AUDIT_COLUMNS).json(path)
 
 
@@ -89,9 +91,8 @@ def validated_batches(spark: SparkSession, batches: DataFrame, out_dir: str) ->
     found = quality.validate_batches(batches)
     per_row = found.groupBy("id").agg(F.collect_list(F.struct("field", "rule", "value", "message"))
                                       .alias("violations"))
-    batches.join(per_row, "id", "left_anti").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "passed"))
-    batches.join(per_row, "id").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    batches.join(per_row, "id", "left_anti").write.parquet(os.path.join(out_dir, "passed"))
+    batches.join(per_row, "id").write.parquet(os.path.join(out_dir, "quarantine"))
     quarantine = spark.read.parquet(os.path.join(out_dir, "quarantine"))
     return (quarantine.select("id", F.explode("violations").alias("v"))
             .select("id", "v.field", "v.rule", "v.value", "v.message"))
@@ -109,15 +110,15 @@ def export_allergen_matrix(spark: SparkSession, products: DataFrame, out_dir: st
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
         wide = allergens.allergen_matrix_wide(products, names)
-        wide.write.mode("overwrite").option("header", True).csv(path)
+        wide.write.option("header", True).csv(path)
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
     return path
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """JSON-lines export of any result."""
-    df.write.mode("overwrite").json(path)
+    """JSON-lines export of any result to a new folder."""
+    df.write.json(path)
 
 
 NIGHTLY_COMPLIANCE_REPORTS_SQL = """

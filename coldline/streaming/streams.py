@@ -61,7 +61,12 @@ def _append_new(spark: SparkSession, rows: DataFrame, table: str) -> None:
         stored = (spark.read.parquet(table).where(F.col(PARTITION).isin(days))
                   .select(PARTITION, "id"))
         rows = rows.join(stored, [PARTITION, "id"], "left_anti")
-    rows.write.mode("append").partitionBy(PARTITION).parquet(table)
+    _rebalanced(rows).write.mode("append").partitionBy(PARTITION).parquet(table)
+
+
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    """Group rows by day for few output files; AQE splits a day that is too large."""
+    return rows.hint("rebalance", PARTITION)
 
 
 def readings_stream(spark: SparkSession, source: str, **options: str) -> DataFrame:
@@ -128,7 +133,7 @@ def start_golden_signals(spark: SparkSession, source: str, store: str, table: st
         days = _days(touched)
         if not days:
             return
-        rows.write.mode("append").partitionBy(PARTITION).parquet(store)
+        _rebalanced(rows).write.mode("append").partitionBy(PARTITION).parquet(store)
         needed = sorted(set(days) | {d + timedelta(days=1) for d in days})
         window = F.window("ts", SIGNAL_WINDOW, SIGNAL_SLIDE)
         result = (session.read.parquet(store).where(F.col(PARTITION).isin(needed))
@@ -140,7 +145,7 @@ def start_golden_signals(spark: SparkSession, source: str, store: str, table: st
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "total_requests", "rps", "error_count", "error_rate", "p50", "p95",
                           "p99", PARTITION))
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_rebalanced(result).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(table))
 
     return _start(stream, handle, checkpoint, available_now, processing_time)
