@@ -143,7 +143,7 @@ def validate_readings(logs: DataFrame, as_of: datetime | str) -> DataFrame:
     de-duplicating the (few) violation rows replaces a shuffle of all readings.
     """
     return (violations(logs, TEMPERATURE_RULES, as_of=as_of)
-            .dropDuplicates(["id", "field", "rule"]))
+            .distinct())
 
 
 def validation_summary(tables: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:

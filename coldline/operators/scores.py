@@ -62,7 +62,7 @@ def slo_status(logs: DataFrame, batches: DataFrame, as_of: datetime | str,
     """Temperature in-spec and traceability completeness against their targets."""
     temp = (logs.select("id", "recorded_at", "is_excursion")
             .where(in_lookback(F.col("recorded_at"), as_of, days, "instant"))
-            .dropDuplicates(["id"])
+            .distinct()
             .agg(pct(count_if(~F.col("is_excursion")), F.count(F.lit(1)), 2).alias("actual"))
             .select(F.lit("temperature_compliance").alias("name"),
                     F.lit(TEMPERATURE_SLO_TARGET).alias("target"), "actual"))
@@ -100,7 +100,7 @@ def audit_summary(logs: DataFrame, batches: DataFrame, as_of: datetime | str) ->
     excursions = (logs.select("id", "recorded_at", "is_excursion")
                   .where(F.col("is_excursion")
                          & in_lookback(F.col("recorded_at"), as_of, 30, "midnight"))
-                  .dropDuplicates(["id"]).agg(F.count(F.lit(1)).alias("n")))
+                  .distinct().agg(F.count(F.lit(1)).alias("n")))
     row = _metrics_row([
         ("temperature_score", temperature_score(logs, as_of, 30), "score"),
         ("traceability_score", traceability_score(batches, "dashboard", as_of), "score"),

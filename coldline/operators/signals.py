@@ -51,7 +51,7 @@ def signal_aggregates(window_seconds: int, quantiles: tuple[float, ...] = (0.5,
 def golden_signals(requests: DataFrame, as_of: datetime | str,
                    window_seconds: int = 600) -> DataFrame:
     """One row of traffic, errors and latency over the window ending at as_of."""
-    rows = in_window(service_requests(requests), as_of, window_seconds).dropDuplicates(["request_id"])
+    rows = in_window(service_requests(requests), as_of, window_seconds).distinct()
     return rows.agg(*signal_aggregates(window_seconds))
 
 
@@ -72,7 +72,7 @@ FROM r
 def golden_signals_by_route(requests: DataFrame, as_of: datetime | str,
                             window_seconds: int = 600) -> DataFrame:
     """Per-route count, errors, error rate, median and 95th percentile latency."""
-    rows = in_window(service_requests(requests), as_of, window_seconds).dropDuplicates(["request_id"])
+    rows = in_window(service_requests(requests), as_of, window_seconds).distinct()
     total = F.count(F.lit(1))
     errors = count_if(F.col("status_code") >= ERROR_STATUS)
     p = F.percentile(F.col("duration_ms"), [0.5, 0.95])
@@ -98,7 +98,7 @@ FROM r GROUP BY route
 def error_rate_alarms(requests: DataFrame, threshold: float = ALARM_ERROR_RATE) -> DataFrame:
     """Fixed ten-minute windows whose service error rate exceeded the alarm level."""
     rows = service_requests(requests.select("request_id", "ts", "route", "status_code")) \
-        .dropDuplicates(["request_id"])
+        .distinct()
     total = F.count(F.lit(1))
     errors = count_if(F.col("status_code") >= ERROR_STATUS)
     return (rows.groupBy(F.window("ts", ALARM_WINDOW).alias("w"))
@@ -127,7 +127,7 @@ def latency_percentiles_approx(requests: DataFrame, accuracy: int = APPROX_ACCUR
     route carrying a large share of the traffic is combined from partial
     summaries; the rank error is at most ``requests / accuracy``.
     """
-    rows = requests.select("request_id", "ts", "route", "duration_ms").dropDuplicates(["request_id"])
+    rows = requests.select("request_id", "ts", "route", "duration_ms").distinct()
     p = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy)
     return (rows.groupBy(utc_date(F.col("ts")).alias("day"), "route")
             .agg(F.count(F.lit(1)).alias("requests"), p.alias("_p"))

@@ -1,8 +1,9 @@
 """Temperature monitoring: per-location reports, limits, excursions, scores.
 
-Readings may arrive twice as identical rows. Each operator removes copies as
-late as it can, after its own filters, so the id shuffle moves only the rows
-that survive them. The limits table is joined without a hint: Spark broadcasts
+Readings may arrive twice as identical rows (rows equal in id are copies).
+Each operator removes copies as late as it can, after its own filters and
+projection, with ``distinct()``: a hash aggregate on the projected columns
+that also drops copies inside each task before the shuffle. The limits table is joined without a hint: Spark broadcasts
 it when its measured size is under the broadcast threshold and falls back to a
 shuffled join when a site grows beyond it.
 """
@@ -30,8 +31,8 @@ def clean_readings(logs: DataFrame) -> DataFrame:
 
 
 def unique_readings(logs: DataFrame) -> DataFrame:
-    """Each reading id once, NaN temperature as NULL."""
-    return clean_readings(logs).dropDuplicates(["id"])
+    """Each reading id once, NaN temperature as NULL (copies are identical rows)."""
+    return clean_readings(logs).distinct()
 
 
 def limits(thresholds: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def latest_readings(logs: DataFrame) -> DataFrame:
     return (clean_readings(logs.select("id", "location", "temperature", "recorded_at",
                                        "recorded_by"))
             .join(latest, ["location", "recorded_at"], "left_semi")
-            .dropDuplicates(["id"])
+            .distinct()
             .select("location", "id", "temperature", "recorded_at", "recorded_by"))
 
 
@@ -120,7 +121,7 @@ def excursions_by_threshold(logs: DataFrame, thresholds: DataFrame, as_of: datet
             .where(in_lookback(F.col("recorded_at"), as_of, days, "midnight"))
             .join(limits(thresholds), "location")
             .where(out_of_limits(t, lo, hi))
-            .dropDuplicates(["id"])
+            .distinct()
             .select("id", "location", "temperature", "recorded_at", "recorded_by",
                     lo.alias("threshold_min"), hi.alias("threshold_max"),
                     severity(t, lo, hi).alias("severity")))
@@ -132,7 +133,7 @@ def excursions_flagged(logs: DataFrame, as_of: datetime | str, days: int = 7) ->
                                        "recorded_by", "is_excursion"))
             .where(F.col("is_excursion")
                    & in_lookback(F.col("recorded_at"), as_of, days, "instant"))
-            .dropDuplicates(["id"])
+            .distinct()
             .select("id", "location", "temperature", "recorded_at", "recorded_by"))
 
 
@@ -170,7 +171,7 @@ def temperature_compliance(logs: DataFrame, thresholds: DataFrame, as_of: dateti
     rows = (clean_readings(logs.select("id", "location", "temperature", "recorded_at"))
             .where(in_lookback(F.col("recorded_at"), as_of, days, "midnight"))
             .join(limits(thresholds), "location")
-            .dropDuplicates(["id"]))
+            .distinct())
     return (rows.agg(F.count(F.lit(1)).alias("total"),
                      count_if(t.isNotNull() & (t >= lo) & (t <= hi)).alias("in_spec"))
             .withColumn("score", pct(F.col("in_spec"), F.col("total"), 1)))
@@ -180,7 +181,7 @@ def temperature_score(logs: DataFrame, as_of: datetime | str, days: int = 30) ->
     """Dashboard score from the stored excursion flag: share of readings not flagged."""
     rows = (logs.select("id", "recorded_at", "is_excursion")
             .where(in_lookback(F.col("recorded_at"), as_of, days, "midnight"))
-            .dropDuplicates(["id"]))
+            .distinct())
     return (rows.agg(F.count(F.lit(1)).alias("total"),
                      count_if(~F.col("is_excursion")).alias("ok"))
             .withColumn("score", pct(F.col("ok"), F.col("total"), 1)))

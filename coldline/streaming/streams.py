@@ -137,7 +137,7 @@ def start_golden_signals(spark: SparkSession, source: str, store: str, table: st
         needed = sorted(set(days) | {d + timedelta(days=1) for d in days})
         window = F.window("ts", SIGNAL_WINDOW, SIGNAL_SLIDE)
         result = (session.read.parquet(store).where(F.col(PARTITION).isin(needed))
-                  .dropDuplicates(["request_id"])
+                  .distinct()
                   .groupBy(window.alias("w"))
                   .agg(*signal_aggregates(SIGNAL_WINDOW_SECONDS))
                   .withColumn(PARTITION, utc_date(F.col("w.start")))
