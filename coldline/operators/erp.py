@@ -140,3 +140,141 @@ def erp_report_layout(exports: DataFrame) -> DataFrame:
         F.col("footer_row").isNull() | (i < F.col("footer_row")))))
     return marked.select("path", F.col("header_row").cast("int"), F.col("footer_row").cast("int"),
                          data.cast("long").alias("data_rows"))
+
+
+# Header aliases of ERP exports per data kind: (normalised header, canonical column),
+# in the order they are tried for partial matches.
+COLUMN_ALIASES: dict[str, list[tuple[str, str]]] = {
+    "raw_materials": [
+        ("batch", "batch_code"), ("batch_code", "batch_code"), ("batch code", "batch_code"),
+        ("lot", "batch_code"), ("lot_code", "batch_code"), ("lot number", "batch_code"),
+        ("intake_batch", "batch_code"), ("supplier", "supplier"), ("supplier_name", "supplier"),
+        ("vendor", "supplier"), ("quantity", "quantity_kg"), ("qty", "quantity_kg"),
+        ("weight", "quantity_kg"), ("net_weight", "quantity_kg"), ("quantity_kg", "quantity_kg"),
+        ("received", "received_date"), ("received_date", "received_date"),
+        ("intake_date", "received_date"), ("delivery_date", "received_date"),
+        ("date", "received_date"), ("expiry", "expiry_date"), ("expiry_date", "expiry_date"),
+        ("use_by", "expiry_date"), ("use_by_date", "expiry_date"), ("best_before", "expiry_date"),
+        ("temp", "temperature_on_arrival"), ("temperature", "temperature_on_arrival"),
+        ("arrival_temp", "temperature_on_arrival"), ("intake_temp", "temperature_on_arrival"),
+        ("product", "product_name"), ("product_name", "product_name"), ("item", "product_name"),
+        ("description", "product_name"), ("item_description", "product_name"),
+    ],
+    "production": [
+        ("batch", "batch_code"), ("batch_code", "batch_code"), ("production_batch", "batch_code"),
+        ("lot", "batch_code"), ("date", "date"), ("production_date", "date"),
+        ("pack_date", "pack_date"), ("packed", "pack_date"), ("use_by", "use_by_date"),
+        ("use_by_date", "use_by_date"), ("expiry", "use_by_date"), ("best_before", "use_by_date"),
+        ("input", "raw_input_kg"), ("raw_input", "raw_input_kg"), ("input_kg", "raw_input_kg"),
+        ("raw_weight", "raw_input_kg"), ("output", "finished_output_kg"),
+        ("finished_output", "finished_output_kg"), ("output_kg", "finished_output_kg"),
+        ("net_weight", "finished_output_kg"), ("packed_weight", "finished_output_kg"),
+        ("waste", "waste_kg"), ("waste_kg", "waste_kg"), ("giveaway", "waste_kg"),
+        ("yield", "yield_pct"), ("yield_pct", "yield_pct"), ("yield_%", "yield_pct"),
+        ("line", "line_number"), ("line_number", "line_number"),
+        ("production_line", "line_number"), ("shift", "shift"), ("operator", "operator"),
+        ("operative", "operator"), ("team_leader", "operator"), ("product", "product_name"),
+        ("product_name", "product_name"), ("item", "product_name"),
+        ("description", "product_name"), ("rm_batch", "raw_material_batch"),
+        ("raw_material_batch", "raw_material_batch"), ("intake_batch", "raw_material_batch"),
+        ("source_batch", "raw_material_batch"),
+    ],
+    "temperature": [
+        ("location", "location"), ("zone", "location"), ("area", "location"),
+        ("room", "location"), ("storage", "location"), ("temperature", "temperature"),
+        ("temp", "temperature"), ("reading", "temperature"), ("value", "temperature"),
+        ("recorded_at", "recorded_at"), ("timestamp", "recorded_at"),
+        ("date_time", "recorded_at"), ("datetime", "recorded_at"), ("time", "recorded_at"),
+        ("date", "recorded_at"), ("recorded_by", "recorded_by"), ("operator", "recorded_by"),
+        ("checked_by", "recorded_by"), ("user", "recorded_by"),
+    ],
+}
+# Export folders and the data kind they hold.
+FOLDER_KINDS = {"raw_material": "raw_materials", "production": "production",
+                "temperature": "temperature"}
+NUMERIC_COLUMNS = ["temperature", "quantity_kg", "raw_input_kg", "finished_output_kg", "waste_kg"]
+# Date layouts accepted in exports, tried in order (ISO first, then day-first).
+DATE_FORMATS = ["yyyy-MM-dd", "dd/MM/yyyy", "dd-MM-yyyy", "dd/MM/yy", "dd-MM-yy", "dd.MM.yyyy"]
+TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm",
+                     "dd/MM/yyyy HH:mm:ss", "yyyy-MM-dd HH:mm"]
+
+
+def normalise_header(c: Column) -> Column:
+    """Trim, lower-case, and turn spaces and hyphens into underscores."""
+    return F.regexp_replace(F.lower(strip_ws(c)), "[ -]", "_")
+
+
+def _kind(path: Column) -> Column:
+    out = F.lit(None).cast("string")
+    for folder, kind in FOLDER_KINDS.items():
+        out = F.when(path.contains(f"/{folder}/"), F.lit(kind)).otherwise(out)
+    return out
+
+
+def _alias_pairs(kind: Column) -> Column:
+    out = F.array().cast("array<struct<k:string,t:string>>")
+    for name, pairs in COLUMN_ALIASES.items():
+        lit = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(t).alias("t")) for k, t in pairs])
+        out = F.when(kind == name, lit).otherwise(out)
+    return out
+
+
+def map_headers(names: Column, pairs: Column) -> Column:
+    """Canonical column per header: exact alias first, else the first alias
+    contained in the header (or containing it) whose column is not yet taken."""
+    def step(acc, name):
+        exact = F.get(F.filter(pairs, lambda p: p["k"] == name), 0)["t"]
+        partial = F.get(F.filter(pairs, lambda p: (name.contains(p["k"]) | p["k"].contains(name))
+                                 & ~F.array_contains(acc, p["t"])), 0)["t"]
+        return F.concat(acc, F.array(F.coalesce(exact, partial, F.lit(""))))
+    mapped = F.aggregate(names, F.array().cast("array<string>"), step)
+    return mapped
+
+
+def parse_date_text(c: Column) -> Column:
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in DATE_FORMATS]).cast("date")
+
+
+def parse_timestamp_text(c: Column) -> Column:
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in TIMESTAMP_FORMATS + DATE_FORMATS])
+
+
+def erp_normalised_values(exports: DataFrame) -> DataFrame:
+    """Every data cell of every export in long form, under its canonical column.
+
+    One row per (path, row, column): the row index counts data rows of the
+    file from 0; ``column`` is the canonical name (or the normalised header
+    when no alias applies, with ``mapped`` false); ``value`` is the cleaned text
+    (ISO dates from ISO or day-first input, numbers parsed, else NULL).
+    """
+    rows = file_rows(exports).withColumn("kind", _kind(F.col("path")))
+    layout = erp_report_layout(exports).select("path", "header_row", "footer_row")
+    cells = F.col("cells")
+    header = F.coalesce(F.col("header_row"), F.lit(0))
+    names = F.transform(F.element_at(cells, header + 1), normalise_header)
+    targets = map_headers(names, _alias_pairs(F.col("kind")))
+    n = F.size(cells)
+    data_idx = F.filter(_indexes(n), lambda i: (i > header) & (
+        F.col("footer_row").isNull() | (i < F.col("footer_row")))
+        & (F.size(F.filter(F.element_at(cells, i + 1), lambda c: c != "")) > 0))
+    per_file = (rows.join(layout, "path")
+                .select("path", "kind", names.alias("_names"), targets.alias("_targets"),
+                        F.transform(data_idx, lambda i: F.element_at(cells, i + 1)).alias("_rows")))
+    exploded = per_file.select("path", "kind", "_names", "_targets",
+                               F.posexplode("_rows").alias("row", "_cells"))
+    values = exploded.select(
+        "path", "kind", F.col("row").cast("long"),
+        F.posexplode(F.arrays_zip(F.col("_names").alias("h"), F.col("_targets").alias("t")))
+        .alias("_i", "_ht"), "_cells")
+    raw = F.nullif(F.get(F.col("_cells"), F.col("_i")), F.lit(""))
+    column = F.when(F.col("_ht.t") != "", F.col("_ht.t")).otherwise(F.col("_ht.h"))
+    out = values.select("path", "kind", "row", column.alias("column"),
+                        (F.col("_ht.t") != "").alias("mapped"), strip_ws(raw).alias("_raw"))
+    is_date = F.col("column").contains("date") & F.col("mapped")
+    cleaned = (F.when(F.col("column") == "recorded_at",
+                      F.date_format(parse_timestamp_text(F.col("_raw")), "yyyy-MM-dd HH:mm:ss"))
+               .when(is_date, parse_date_text(F.col("_raw")).cast("string"))
+               .when(F.col("column").isin(NUMERIC_COLUMNS),
+                     F.col("_raw").try_cast("double").cast("string"))
+               .otherwise(F.col("_raw")))
+    return out.select("path", "kind", "row", "column", "mapped", cleaned.alias("value"))

@@ -398,3 +398,7 @@ def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.audit_report(spark, _t(spark, tables_dir, "temperature_logs"),
                              _t(spark, tables_dir, "batches"), REPORT_AS_OF,
                              run_folder(spark, "audit_summary"))
+
+
+def erp_normalised_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erp.erp_normalised_values(_t(spark, tables_dir, "erp_exports"))

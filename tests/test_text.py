@@ -112,3 +112,23 @@ def test_erp_layout_of_a_report_export(spark):
            for r in erp.erp_report_layout(files).collect()}
     assert lay["a.csv"] == (2, 7, 3)
     assert lay["b.csv"] == (None, None, 1)
+
+
+def test_erp_values_map_headers_and_clean_cells(spark):
+    # A made-up production export: aliased headers, day-first dates, bad numbers.
+    text = ("Production Report,,,\nGenerated: 03/02/2025,,,\n\n"
+            "Lot,Packed,Raw Weight,Production Line,Mystery\n"
+            "F5001A,03/02/25,n/a,2,x\nd5002b,2025-02-04,\"1,250.5\",1,\n,,,,\nGrand Total,,,,\n")
+    files = frame(spark, schemas.ERP_EXPORTS, [
+        dict(path="exports/site-01/production/p.csv", content=bytearray(text.encode()),
+             length=1, modified_at=utc(2025, 1, 1))])
+    got = {(r.row, r.column): (r.mapped, r.value)
+           for r in erp.erp_normalised_values(files).collect()}
+    assert got[(0, "batch_code")] == (True, "F5001A")
+    assert got[(0, "pack_date")] == (True, "2025-02-03")
+    assert got[(1, "pack_date")] == (True, "2025-02-04")
+    assert got[(0, "raw_input_kg")] == (True, None)
+    assert got[(1, "raw_input_kg")] == (True, None)
+    assert got[(0, "line_number")] == (True, "2")
+    assert got[(0, "mystery")] == (False, "x") and got[(1, "mystery")] == (False, None)
+    assert {row for row, _ in got} == {0, 1}
