@@ -7,7 +7,7 @@ handled by the task that read it, like any file-based reader.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldline.functions.codes import strip_ws
@@ -277,4 +277,42 @@ def erp_normalised_values(exports: DataFrame) -> DataFrame:
                .when(F.col("column").isin(NUMERIC_COLUMNS),
                      F.col("_raw").try_cast("double").cast("string"))
                .otherwise(F.col("_raw")))
-    return out.select("path", "kind", "row", "column", "mapped", cleaned.alias("value"))
+    return fill_merged_cells(out).select("path", "kind", "row", "column", "mapped",
+                                         cleaned.alias("value"))
+
+
+# Share of non-empty cells between which a text column is read as merged groups.
+MERGED_FILL_RANGE = (0.1, 0.6)
+
+
+def fill_merged_cells(cells: DataFrame) -> DataFrame:
+    """Fill blanks left by merged group cells: in a text column whose share of
+    non-empty cells lies strictly inside :data:`MERGED_FILL_RANGE`, a blank
+    takes the last value above it. The window is one column of one file."""
+    per_col = Window.partitionBy("path", "column")
+    share = F.count("_raw").over(per_col) / F.count(F.lit(1)).over(per_col)
+    numeric = F.count("_raw").over(per_col) == F.count(F.col("_raw").try_cast("double")).over(per_col)
+    lo, hi = MERGED_FILL_RANGE
+    above = F.last("_raw", ignorenulls=True).over(
+        per_col.orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    fill = (share > lo) & (share < hi) & ~numeric
+    return cells.withColumn("_raw", F.when(fill, above).otherwise(F.col("_raw")))
+
+
+# Canonical columns an export of each kind must provide.
+REQUIRED_COLUMNS = {
+    "temperature": ["location", "temperature", "recorded_at"],
+    "production": ["batch_code", "date", "raw_input_kg", "finished_output_kg"],
+    "raw_materials": ["batch_code", "supplier", "quantity_kg", "received_date"],
+}
+
+
+def erp_required_columns(values: DataFrame) -> DataFrame:
+    """Per export file: required canonical columns missing after header mapping."""
+    present = values.where("mapped").groupBy("path", "kind").agg(
+        F.collect_set("column").alias("_have"))
+    required = F.lit(None).cast("array<string>")
+    for kind, cols in REQUIRED_COLUMNS.items():
+        required = F.when(F.col("kind") == kind, F.array(*[F.lit(c) for c in cols])).otherwise(required)
+    return present.select("path", "kind", F.array_sort(F.array_except(required, F.col("_have")))
+                          .alias("missing")).withColumn("valid", F.size("missing") == 0)

@@ -402,3 +402,7 @@ def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def erp_normalised_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return erp.erp_normalised_values(_t(spark, tables_dir, "erp_exports"))
+
+
+def erp_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erp.erp_required_columns(erp.erp_normalised_values(_t(spark, tables_dir, "erp_exports")))

@@ -130,5 +130,20 @@ def test_erp_values_map_headers_and_clean_cells(spark):
     assert got[(0, "raw_input_kg")] == (True, None)
     assert got[(1, "raw_input_kg")] == (True, None)
     assert got[(0, "line_number")] == (True, "2")
-    assert got[(0, "mystery")] == (False, "x") and got[(1, "mystery")] == (False, None)
+    # Half of the unmapped text column is blank, so it reads as merged cells.
+    assert got[(0, "mystery")] == (False, "x") and got[(1, "mystery")] == (False, "x")
     assert {row for row, _ in got} == {0, 1}
+
+
+def test_erp_merged_group_cells_are_filled(spark):
+    # A made-up export where the shift cell is merged over the rows of its group.
+    lines = ["Batch,Shift,Input KG,Output,Date"] + [
+        f"F50{i:02d}A,{'Day' if i % 4 == 0 else ''},{100 + i},90,0{1 + i % 9}/02/2025" for i in range(12)]
+    files = frame(spark, schemas.ERP_EXPORTS, [
+        dict(path="exports/site-01/production/q.csv", content=bytearray("\n".join(lines).encode()),
+             length=1, modified_at=utc(2025, 1, 1))])
+    vals = erp.erp_normalised_values(files)
+    shift = {r.row: r.value for r in vals.where("column = 'shift'").collect()}
+    assert all(v == "Day" for v in shift.values()) and len(shift) == 12
+    req = erp.erp_required_columns(vals).first()
+    assert req.missing == [] and req.valid
