@@ -214,3 +214,22 @@ SELECT "table", total_rows, total_rows - failed_rows AS passed_rows, failed_rows
        CASE WHEN failed_rows = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM s
 """
+
+
+def validate_allergens(products: DataFrame) -> DataFrame:
+    """Declared allergens outside the EU-14 list, one violation per product and allergen."""
+    from coldline.operators.allergens import allergen_set
+    rows = products.select("id", F.explode(allergen_set(F.col("allergens"))).alias("allergen"))
+    return violations(rows, ALLERGEN_RULES).distinct()
+
+
+VALIDATE_ALLERGENS_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT id, lower(regexp_replace(a, '^\s+|\s+$', '', 'g')) AS allergen
+  FROM (SELECT id, unnest(string_split_regex(coalesce(allergens, ''), '[,;]')) AS a FROM products) t)
+SELECT id, 'allergen' AS field, 'in_set' AS rule, allergen AS value,
+       'allergen failed in_set check' AS message
+FROM s
+WHERE allergen <> '' AND allergen NOT IN ('fish', 'crustaceans', 'molluscs', 'milk', 'eggs',
+      'gluten', 'soya', 'sulphites', 'mustard', 'celery', 'sesame', 'lupin', 'nuts', 'peanuts')
+"""

@@ -406,3 +406,7 @@ def erp_normalised_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def erp_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return erp.erp_required_columns(erp.erp_normalised_values(_t(spark, tables_dir, "erp_exports")))
+
+
+def validate_allergens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_allergens(_t(spark, tables_dir, "products"))
