@@ -25,7 +25,7 @@ from coldline.operators.signals import DASHBOARD_ROUTE, signal_aggregates
 from coldline.operators.temperature import clean_readings, limits, out_of_limits, severity
 from coldline.sources.schemas import REQUEST_LOG, TEMPERATURE_LOGS
 
-PARTITION = "day"
+PARTITION = "part_date"
 SIGNAL_WINDOW, SIGNAL_SLIDE = "10 minutes", "1 minute"
 SIGNAL_WINDOW_SECONDS = 600
 
@@ -47,7 +47,7 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 
 
 def _days(df: DataFrame) -> list:
-    """Distinct partition days of a micro-batch (bounded by the calendar)."""
+    """Distinct partition dates of a micro-batch (bounded by the calendar)."""
     return [r[0] for r in df.select(PARTITION).distinct().collect()]
 
 
@@ -92,7 +92,10 @@ def start_excursion_alerts(spark: SparkSession, source: str, thresholds: DataFra
                            checkpoint: str, available_now: bool = False,
                            processing_time: str | None = None,
                            **source_options: str) -> StreamingQuery:
-    """Alert once per reading outside its location's limits, as readings arrive."""
+    """Alert once per reading outside its location's limits, as readings arrive.
+
+    Alerts are sparse, so their table is partitioned by month rather than day.
+    """
     lim = limits(thresholds)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -103,7 +106,7 @@ def start_excursion_alerts(spark: SparkSession, source: str, thresholds: DataFra
                   .select("id", "location", "temperature", "recorded_at",
                           lo.alias("threshold_min"), hi.alias("threshold_max"),
                           severity(t, lo, hi).alias("severity"),
-                          utc_date(F.col("recorded_at")).alias(PARTITION)))
+                          F.trunc(utc_date(F.col("recorded_at")), "month").alias(PARTITION)))
         _append_new(batch.sparkSession, alerts, table)
 
     return _start(readings_stream(spark, source, **source_options), handle, checkpoint,
