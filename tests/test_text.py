@@ -147,3 +147,29 @@ def test_erp_merged_group_cells_are_filled(spark):
     assert all(v == "Day" for v in shift.values()) and len(shift) == 12
     req = erp.erp_required_columns(vals).first()
     assert req.missing == [] and req.valid
+
+
+def test_document_folder_feeds_the_index(spark, scratch):
+    import os
+    from coldline.sources.files import read_document_folder
+    for rel, body in [("README.md", "# top"), ("a/chill.md", "# Chill\nbody"), ("a/b/x.txt", " "),
+                      ("a/scan.pdf", "pdf")]:
+        os.makedirs(os.path.join(scratch, os.path.dirname(rel)), exist_ok=True)
+        with open(os.path.join(scratch, rel), "w") as fh:
+            fh.write(body)
+    docs = read_document_folder(spark, scratch)
+    assert sorted(r.path for r in docs.collect()) == ["README.md", "a/b/x.txt", "a/chill.md", "a/scan.pdf"]
+    assert [r.path for r in retrieval.sop_index(docs).collect()] == ["a/chill.md"]
+
+
+def test_upload_csv_gate_and_names(spark, scratch):
+    import os
+    import pytest
+    from coldline.sources.files import read_upload_csv
+    path = os.path.join(scratch, "up.csv")
+    with open(path, "w") as fh:
+        fh.write("Batch Code,Raw-Input KG\nF5001A,10\n")
+    df = read_upload_csv(spark, path)
+    assert df.columns == ["batch_code", "raw_input_kg"] and df.count() == 1
+    with pytest.raises(ValueError):
+        read_upload_csv(spark, os.path.join(scratch, "up.xlsx"))
