@@ -195,3 +195,60 @@ SELECT f.question_id, CAST(f.rank AS INTEGER) AS rank, f.path,
          || CASE WHEN length(d.body) > f.start + 320 THEN '...' ELSE '' END AS snippet
 FROM f JOIN d ON d.path = f.path
 """.replace("{docs}", _INDEXED_DOCS_SQL.strip())
+
+
+# TF-IDF retrieval. Tokens are runs of two or more word characters, lower-cased,
+# with English stop words (Spark's default list) removed; terms are single tokens
+# and adjacent-token bigrams. Weights are tf * idf with idf = ln((1 + n) / (1 + df)) + 1
+# over the n indexed documents; terms in more than MAX_DF of them are dropped.
+# Vectors are L2-normalised, so the score is the cosine of document and query.
+TOKEN_PATTERN = r"(?U)\b\w\w+\b"
+MAX_DF = 0.95
+
+
+def _terms(text: Column) -> Column:
+    from pyspark.ml.feature import StopWordsRemover
+    stop = StopWordsRemover.loadDefaultStopWords("english")
+    toks = F.filter(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0),
+                    lambda t: ~t.isin(stop))
+    return toks
+
+
+def _with_terms(df: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, term, tf) rows of unigrams and bigrams."""
+    toks = df.select(key, _terms(F.col(text)).alias("_t"))
+    n = F.size("_t")
+    bigrams = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+                          lambda i: F.concat_ws(" ", F.element_at(F.col("_t"), i),
+                                                F.element_at(F.col("_t"), i + 1)))
+    grams = F.concat(F.col("_t"), F.when(n >= 2, bigrams).otherwise(F.array().cast("array<string>")))
+    return (toks.select(key, F.explode(grams).alias("term"))
+            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+
+
+def _normalised(weights: DataFrame, key: str) -> DataFrame:
+    norms = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
+    return weights.join(norms, key).select(key, "term", (F.col("w") / F.col("_norm")).alias("w"))
+
+
+def sop_tfidf_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K) -> DataFrame:
+    """Top documents per question by TF-IDF cosine similarity, through an inverted index."""
+    indexed = indexed_documents(docs).select("path", "body")
+    doc_tf = _with_terms(indexed, "path", "body")
+    n = indexed.agg(F.count(F.lit(1)).alias("n")).scalar()
+    vocab = (doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+             .where(F.col("df") <= F.lit(MAX_DF) * n)
+             .select("term", (F.log((1 + n) / (1 + F.col("df"))) + 1).alias("idf")))
+    doc_w = _normalised(doc_tf.join(vocab, "term")
+                        .select("path", "term", (F.col("tf") * F.col("idf")).alias("w")), "path")
+    qs = questions.where(F.col("question").isNotNull() & (strip_ws(F.col("question")) != ""))
+    q_w = _normalised(_with_terms(qs, "question_id", "question").join(vocab, "term")
+                      .select("question_id", "term", (F.col("tf") * F.col("idf")).alias("w")),
+                      "question_id")
+    scored = (q_w.withColumnRenamed("w", "_qw").join(doc_w, "term")
+              .groupBy("question_id", "path").agg(F.sum(F.col("_qw") * F.col("w")).alias("_s")))
+    w = Window.partitionBy("question_id").orderBy(F.col("_s").desc(), F.col("path"))
+    return (scored.where(F.col("_s") > 0)
+            .withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= top_k)
+            .select("question_id", "rank", "path", F.round("_s", 4).alias("score")))

@@ -410,3 +410,8 @@ def erp_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_allergens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_allergens(_t(spark, tables_dir, "products"))
+
+
+def sop_tfidf_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retrieval.sop_tfidf_search(_t(spark, tables_dir, "sop_documents"),
+                                      _t(spark, tables_dir, "questions"))

@@ -173,3 +173,47 @@ def test_upload_csv_gate_and_names(spark, scratch):
     assert df.columns == ["batch_code", "raw_input_kg"] and df.count() == 1
     with pytest.raises(ValueError):
         read_upload_csv(spark, os.path.join(scratch, "up.xlsx"))
+
+
+def test_tfidf_search_equals_direct_computation(spark):
+    import math
+    from pyspark.ml.feature import StopWordsRemover
+    docs, qs = _frames(spark)
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    indexed = {p: b for p, b in DOCS.items()
+               if re.search(r"\.(md|txt)$", p.lower()) and b.strip()
+               and not ("/" not in p and p.lower() == "readme.md")}
+
+    def grams(text):
+        toks = [t for t in re.findall(r"\b\w\w+\b", text.lower()) if t not in stop]
+        out = {}
+        for g in toks + [f"{a} {b}" for a, b in zip(toks, toks[1:])]:
+            out[g] = out.get(g, 0) + 1
+        return out
+
+    tfs = {p: grams(b) for p, b in indexed.items()}
+    n = len(tfs)
+    df = {}
+    for t in tfs.values():
+        for g in t:
+            df[g] = df.get(g, 0) + 1
+    idf = {g: math.log((1 + n) / (1 + d)) + 1 for g, d in df.items() if d <= 0.95 * n}
+
+    def unit(tf):
+        w = {g: c * idf[g] for g, c in tf.items() if g in idf}
+        norm = math.sqrt(sum(v * v for v in w.values()))
+        return {g: v / norm for g, v in w.items()} if norm else {}
+
+    dv = {p: unit(t) for p, t in tfs.items()}
+    want = {}
+    for qid, text in QUESTIONS:
+        if text is None or not text.strip():
+            continue
+        qv = unit(grams(text))
+        scores = sorted((-sum(w * dv[p].get(g, 0.0) for g, w in qv.items()), p) for p in dv)
+        ranked = [(p, -s) for s, p in scores if -s > 0][:3]
+        for i, (p, s) in enumerate(ranked, 1):
+            want[(qid, i)] = (p, round(s, 4))
+    got = {(r.question_id, r.rank): (r.path, r.score)
+           for r in retrieval.sop_tfidf_search(docs, qs).collect()}
+    assert got == want
