@@ -122,11 +122,8 @@ def violations(df: DataFrame, rules: list[Rule], id_col: str = "id",
             F.lit(field).alias("field"), F.lit(check).alias("rule"),
             value_text(col, types[field]).alias("value"),
             F.lit(f"{field} failed {check} check").alias("message"))))
-    if not failures:
-        schema = "field string, rule string, value string, message string"
-        return df.select(F.col(id_col).alias("id")).where(F.lit(False)).select(
-            "id", *[F.lit(None).cast(t.split()[1]).alias(t.split()[0]) for t in schema.split(", ")])
-    arr = F.filter(F.array(*failures), lambda x: x.isNotNull())
+    empty = F.array().cast("array<struct<field:string,rule:string,value:string,message:string>>")
+    arr = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else empty
     return (df.select(F.col(id_col).alias("id"), F.explode(arr).alias("v"))
             .select("id", "v.field", "v.rule", "v.value", "v.message"))
 

@@ -140,7 +140,7 @@ def excursions_flagged(logs: DataFrame, as_of: datetime | str, days: int = 7) ->
 def temperature_listing(logs: DataFrame, location: str | None = None,
                         excursions_only: bool = False, n: int = 500) -> DataFrame:
     """Newest readings (optionally one location, only excursions), numbered."""
-    from coldline.operators.production import _top_n
+    from coldline.operators.production import top_n
     if not 1 <= n <= 5000:
         raise ValueError("n must be between 1 and 5000")
     rows = logs.select("id", "location", "temperature", "recorded_at", "is_excursion")
@@ -150,7 +150,7 @@ def temperature_listing(logs: DataFrame, location: str | None = None,
         rows = rows.where(F.col("is_excursion"))
     rows = unique_readings(rows)
     order = [F.col("recorded_at").desc(), F.col("id").desc()]
-    return _top_n(rows, order, n).select(F.col("rank").cast("int"), "id", "location",
+    return top_n(rows, order, n).select(F.col("rank").cast("int"), "id", "location",
                                          "temperature", "recorded_at", "is_excursion")
 
 
