@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldline.functions.numbers import count_if, nan_to_null, pct
@@ -139,19 +139,27 @@ def excursions_flagged(logs: DataFrame, as_of: datetime | str, days: int = 7) ->
 
 def temperature_listing(logs: DataFrame, location: str | None = None,
                         excursions_only: bool = False, n: int = 500) -> DataFrame:
-    """Newest readings (optionally one location, only excursions), numbered."""
+    """Newest readings (optionally one location, only excursions), numbered.
+
+    Copies share (recorded_at, id), so the n newest distinct readings are the
+    rows of dense rank <= n. Spark evaluates that filter per task before the
+    single-partition exchange (a partial group limit), so only each task's
+    newest n keys travel; the few surviving copies are then removed.
+    """
     from coldline.operators.production import top_n
     if not 1 <= n <= 5000:
         raise ValueError("n must be between 1 and 5000")
-    rows = logs.select("id", "location", "temperature", "recorded_at", "is_excursion")
+    rows = clean_readings(logs.select("id", "location", "temperature", "recorded_at",
+                                      "is_excursion"))
     if location is not None:
         rows = rows.where(F.col("location") == F.lit(location))
     if excursions_only:
         rows = rows.where(F.col("is_excursion"))
-    rows = unique_readings(rows)
     order = [F.col("recorded_at").desc(), F.col("id").desc()]
-    return top_n(rows, order, n).select(F.col("rank").cast("int"), "id", "location",
-                                         "temperature", "recorded_at", "is_excursion")
+    newest = (rows.withColumn("_r", F.dense_rank().over(Window.orderBy(*order)))
+              .where(F.col("_r") <= n).drop("_r").distinct())
+    return top_n(newest, order, n).select(F.col("rank").cast("int"), "id", "location",
+                                          "temperature", "recorded_at", "is_excursion")
 
 
 def temperature_trend(logs: DataFrame, location: str, as_of: datetime | str,
