@@ -173,3 +173,34 @@ def test_trace_matches_codes_ignoring_case_and_spaces(spark):
     assert kinds["NOPE"] == ("not_found", 0, 0, 0)
     rev = {(r.batch_id, r.order_id) for r in trace.trace_reverse(b, o, codes).collect()}
     assert rev == {(1, 100)}
+
+
+def test_sequential_rank_over_small_blocks_equals_sort(spark):
+    import random
+    from coldline.operators.shelf_life import sequential_rank
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice(["standard", "normal"]), rnd.choice([None, D(2025, 1, 1), D(2025, 1, 2)]))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, shelf_life_type string, use_by_date date")
+    ranked = sequential_rank(
+        df, buckets=[F.when(F.col("shelf_life_type") == "standard", 0).otherwise(1),
+                     F.coalesce(F.unix_date("use_by_date"), F.lit(-(1 << 30))),
+                     F.floor(F.col("id") / 7)],
+        within=[F.col("id")])
+    got = {r.id: r.fefo_rank for r in ranked.collect()}
+    order = sorted(rows, key=lambda r: (r[1] != "standard", r[2] is not None, r[2] or D(1, 1, 1), r[0]))
+    assert got == {r[0]: i for i, r in enumerate(order, 1)}
+
+
+def test_fefo_orders_standard_first_and_missing_use_by_first(spark):
+    p = products(spark, [dict(id=1, name="A", shelf_life_type="normal", certification="GG"),
+                         dict(id=2, name="B", shelf_life_type="standard", certification="MSC")])
+    b = batches(spark, [_batch(id=10, product_id=1, use_by_date=D(2025, 1, 2)),
+                        _batch(id=11, product_id=2, use_by_date=D(2025, 1, 9)),
+                        _batch(id=12, product_id=1, use_by_date=None),
+                        _batch(id=13, product_id=1, use_by_date=D(2025, 1, 3), stock_kg=0.0),
+                        _batch(id=14, product_id=3, use_by_date=D(2025, 1, 3))])
+    got = {r.id: (r.fefo_rank, r.days_left, r.urgency, r.action)
+           for r in shelf_life.fefo_despatch(b, p, "2025-01-01T12:00:00Z").collect()}
+    assert got == {11: (1, 7, "GREEN", ""), 12: (2, None, "GREEN", ""),
+                   10: (3, 0, "EXPIRED", "CONCESSION REQUIRED")}
