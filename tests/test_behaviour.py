@@ -204,3 +204,21 @@ def test_fefo_orders_standard_first_and_missing_use_by_first(spark):
            for r in shelf_life.fefo_despatch(b, p, "2025-01-01T12:00:00Z").collect()}
     assert got == {11: (1, 7, "GREEN", ""), 12: (2, None, "GREEN", ""),
                    10: (3, 0, "EXPIRED", "CONCESSION REQUIRED")}
+
+
+def test_approximate_percentiles_are_actual_values_close_in_rank(spark):
+    import math
+    import random
+    rnd = random.Random(11)
+    durations = [round(rnd.expovariate(1 / 40), 3) for _ in range(3000)]
+    rows = [dict(request_id=i, ts=utc(2025, 2, 1, i % 24, i % 60), route="/batches",
+                 duration_ms=d, status_code=200) for i, d in enumerate(durations)]
+    rows += rows[:30]  # requests logged twice
+    r = signals.latency_percentiles_approx(requests(spark, rows)).first()
+    values = sorted(durations)
+    n = len(values)
+    assert r.requests == n
+    for p, got in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+        exact = math.ceil(p * n)
+        ranks = [i + 1 for i, v in enumerate(values) if v == got]
+        assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n
