@@ -16,7 +16,7 @@ from coldline.functions import codes
 from coldline.operators import (allergens, erp, production, quality, questions, retrieval,
                                 scores, shelf_life, signals, temperature, timeseries, trace)
 from coldline.plans import jobs
-from coldline.session import ensure_checkpoint_root, run_folder
+from coldline.session import run_folder
 from coldline.sources.tables import read_table
 from coldline.streaming import streams
 
@@ -227,7 +227,6 @@ def allergen_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allergen_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form matrix; the wide matrix is exported as CSV alongside."""
-    ensure_checkpoint_root(spark)
     products = _t(spark, tables_dir, "products")
     names = allergens.allergen_vocabulary(products)
     jobs.export_allergen_matrix(spark, products, run_folder(spark, "allergen_matrix"))
@@ -268,7 +267,6 @@ def encode_julian(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations, read back from the quarantine written next to the passing rows."""
-    ensure_checkpoint_root(spark)
     return jobs.validated_batches(spark, _t(spark, tables_dir, "batches"),
                                   run_folder(spark, "validated_batches"))
 
@@ -346,7 +344,6 @@ def latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
 # Streams (run to completion over the tables as they stand)
 
 def golden_signals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_root(spark)
     f = streams.stream_folders(run_folder(spark, "golden_signals_stream"))
     streams.run_available(streams.start_golden_signals(
         spark, tables_dir, f["store"], f["table"], f["checkpoint"], available_now=True,
@@ -357,7 +354,6 @@ def golden_signals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_root(spark)
     f = streams.stream_folders(run_folder(spark, "reading_ingest_stream"))
     streams.run_available(streams.start_reading_ingest(
         spark, tables_dir, f["table"], f["checkpoint"], available_now=True,
@@ -368,7 +364,6 @@ def reading_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def excursion_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_root(spark)
     f = streams.stream_folders(run_folder(spark, "excursion_alert_stream"))
     streams.run_available(streams.start_excursion_alerts(
         spark, tables_dir, _t(spark, tables_dir, "thresholds"), f["table"], f["checkpoint"],
@@ -381,20 +376,17 @@ def excursion_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Jobs
 
 def nightly_compliance_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_root(spark)
     return jobs.nightly_compliance_reports(spark, tables_dir,
                                            run_folder(spark, "nightly_compliance_reports"))
 
 
 def compliance_tables_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_root(spark)
     location = run_folder(spark, "catalog")
     database = CATALOG_DATABASE + "_" + os.path.basename(location)[:12]
     return jobs.compliance_tables_refresh(spark, tables_dir, database, location)
 
 
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_root(spark)
     return jobs.audit_report(spark, _t(spark, tables_dir, "temperature_logs"),
                              _t(spark, tables_dir, "batches"), REPORT_AS_OF,
                              run_folder(spark, "audit_summary"))

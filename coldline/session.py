@@ -1,12 +1,15 @@
 """Session settings and the shared work folder.
 
 Jobs that write intermediate or output data do so under the folder the cluster
-names in ``spark.checkpoint.dir``; it must be storage every executor sees.
+names in ``spark.checkpoint.dir``; it must be storage every executor sees. Spark
+reads that setting when the session starts, so pass it to :func:`build_session`
+or to ``spark-submit``.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -16,11 +19,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "coldline", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, ANSI, AQE and skew joins."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.ansi.enabled", "true")
@@ -33,27 +39,31 @@ def build_session(app_name: str = "coldline", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when unset."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where it is unset, a session that runs in one process takes a private
+    temporary folder; a cluster raises, since its executors could not see one.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        return root
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage")
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="coldline-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """Use the configured shared folder; only when none is set (a local run),
-    take a fresh private folder and record it in the session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="coldline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared folder for one run of one job."""
+    return os.path.join(shared_folder(spark), name, uuid.uuid4().hex)
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), name, uuid.uuid4().hex)
+def materialize(spark: SparkSession, df, name: str):
+    """Write an intermediate result to the shared folder and read it back.
+
+    This cuts the lineage without tying the rows to the executors that made them.
+    """
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

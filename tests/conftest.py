@@ -12,10 +12,9 @@ sys.path.insert(0, HERE)
 @pytest.fixture(scope="session")
 def spark():
     from coldline.session import build_session
-    s = build_session("coldline-tests", master="local[4]", shuffle_partitions=8)
+    s = build_session("coldline-tests", master="local[4]", shuffle_partitions=8,
+                      checkpoint_dir=tempfile.mkdtemp(prefix="coldline-tests-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="coldline-tests-"))
     yield s
     s.stop()
 
