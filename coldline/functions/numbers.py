@@ -18,19 +18,15 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def pct(numerator: Column, denominator: Column, digits: int, empty: float | None = 0.0) -> Column:
     """Percentage rounded half-up; ``empty`` when the denominator is 0."""
-    value = F.round(ratio(numerator, denominator) * 100.0, digits)
+    value = F.round(ratio(numerator * 100.0, denominator), digits)
     return value if empty is None else F.coalesce(value, F.lit(float(empty)))
 
 
-def round_half_up(c: Column, digits: int) -> Column:
-    return F.round(c, digits)
+def mean_of_scores(a: Column, b: Column) -> Column:
+    """Mean of two scores of one decimal, exact so that ties round half-up."""
+    return ((a.cast("decimal(9,1)") + b.cast("decimal(9,1)")) / 2).cast("double")
 
 
 def count_if(cond: Column) -> Column:
     """Rows where ``cond`` is true; NULL counts as not true."""
     return F.count(F.when(cond, F.lit(1)))
-
-
-def safe_double(c: Column) -> Column:
-    """Text or number to DOUBLE; values that do not parse become NULL."""
-    return c.try_cast("double")

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from coldline.functions.codes import strip_ws
 from coldline.operators.sequence import global_positions
 
-# Upper bound on the allergen vocabulary, which becomes matrix columns.
-MAX_ALLERGENS = 10_000
-
-
 def segments(allergens: Column) -> Column:
     """Comma-separated segments, trimmed, empty ones dropped (NULL -> empty array)."""
     parts = F.transform(F.split(F.coalesce(allergens, F.lit("")), ","), lambda x: strip_ws(x))
@@ -53,14 +49,8 @@ WHERE trim(a, ' \t\n\r') <> ''
 
 def allergen_vocabulary(products: DataFrame) -> list[str]:
     """Sorted distinct allergen names, the column list a pivot needs up front.
-
-    The vocabulary is bounded by the declarations, not by the data volume,
-    and is checked against a column limit before use.
     """
-    names = [r.allergen for r in allergen_list(products).orderBy("allergen").collect()]
-    if len(names) > MAX_ALLERGENS:
-        raise ValueError(f"{len(names)} distinct allergens exceed the pivot limit")
-    return names
+    return [r.allergen for r in allergen_list(products).orderBy("allergen").collect()]
 
 
 def allergen_matrix_wide(products: DataFrame, names: list[str] | None = None) -> DataFrame:

@@ -195,8 +195,8 @@ FOLDER_KINDS = {"raw_material": "raw_materials", "production": "production",
 NUMERIC_COLUMNS = ["temperature", "quantity_kg", "raw_input_kg", "finished_output_kg", "waste_kg"]
 # Date layouts accepted in exports, tried in order (ISO first, then day-first).
 DATE_FORMATS = ["yyyy-MM-dd", "dd/MM/yyyy", "dd-MM-yyyy", "dd/MM/yy", "dd-MM-yy", "dd.MM.yyyy"]
-TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm",
-                     "dd/MM/yyyy HH:mm:ss", "yyyy-MM-dd HH:mm"]
+TIMESTAMP_FORMATS = [date + time for date in DATE_FORMATS
+                     for time in (" HH:mm:ss", "'T'HH:mm:ss", " HH:mm")]
 
 
 def normalise_header(c: Column) -> Column:
@@ -221,12 +221,15 @@ def _alias_pairs(kind: Column) -> Column:
 
 def map_headers(names: Column, pairs: Column) -> Column:
     """Canonical column per header: exact alias first, else the first alias
-    contained in the header (or containing it) whose column is not yet taken."""
+    contained in the header (or containing it) whose column is not yet taken.
+    Blank headers and repeats of an exact alias map to nothing."""
     def step(acc, name):
         exact = F.get(F.filter(pairs, lambda p: p["k"] == name), 0)["t"]
         partial = F.get(F.filter(pairs, lambda p: (name.contains(p["k"]) | p["k"].contains(name))
                                  & ~F.array_contains(acc, p["t"])), 0)["t"]
-        return F.concat(acc, F.array(F.coalesce(exact, partial, F.lit(""))))
+        exact = F.when(F.array_contains(acc, exact), F.lit("")).otherwise(exact)
+        target = F.when(F.length(name) > 0, F.coalesce(exact, partial))
+        return F.concat(acc, F.array(F.coalesce(target, F.lit(""))))
     mapped = F.aggregate(names, F.array().cast("array<string>"), step)
     return mapped
 

@@ -200,10 +200,9 @@ FROM f JOIN d ON d.path = f.path
 # TF-IDF retrieval. Tokens are runs of two or more word characters, lower-cased,
 # with English stop words (Spark's default list) removed; terms are single tokens
 # and adjacent-token bigrams. Weights are tf * idf with idf = ln((1 + n) / (1 + df)) + 1
-# over the n indexed documents; terms in more than MAX_DF of them are dropped.
+# over the n indexed documents; terms in more than the share ``max_df`` of them are dropped, by default none.
 # Vectors are L2-normalised, so the score is the cosine of document and query.
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
-MAX_DF = 0.95
 
 
 def _terms(text: Column) -> Column:
@@ -231,13 +230,14 @@ def _normalised(weights: DataFrame, key: str) -> DataFrame:
     return weights.join(norms, key).select(key, "term", (F.col("w") / F.col("_norm")).alias("w"))
 
 
-def sop_tfidf_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K) -> DataFrame:
+def sop_tfidf_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K,
+                     max_df: float = 1.0) -> DataFrame:
     """Top documents per question by TF-IDF cosine similarity, through an inverted index."""
     indexed = indexed_documents(docs).select("path", "body")
     doc_tf = _with_terms(indexed, "path", "body")
     n = indexed.agg(F.count(F.lit(1)).alias("n")).scalar()
     vocab = (doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-             .where(F.col("df") <= F.lit(MAX_DF) * n)
+             .where(F.col("df") <= F.lit(max_df) * n)
              .select("term", (F.log((1 + n) / (1 + F.col("df"))) + 1).alias("idf")))
     doc_w = _normalised(doc_tf.join(vocab, "term")
                         .select("path", "term", (F.col("tf") * F.col("idf")).alias("w")), "path")

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldline.functions.numbers import count_if, pct
+from coldline.functions.numbers import count_if, pct, mean_of_scores
 from coldline.functions.times import in_lookback
 from coldline.operators.shelf_life import shelf_life_summary
 from coldline.operators.temperature import temperature_compliance, temperature_score
@@ -46,7 +46,7 @@ def overall_score(logs: DataFrame, thresholds: DataFrame, batches: DataFrame,
     ])
     t1, r1, t2, r2, s = (F.col(c) for c in ("t1", "r1", "t2", "r2", "s"))
     modes = F.array(
-        F.struct(F.lit("mean").alias("mode"), ((t1 + r1) / 2).alias("raw")),
+        F.struct(F.lit("mean").alias("mode"), mean_of_scores(t1, r1).alias("raw")),
         F.struct(F.lit("weighted2").alias("mode"),
                  (WEIGHTED2[0] * t2 + WEIGHTED2[1] * r2).alias("raw")),
         F.struct(F.lit("weighted3").alias("mode"),
@@ -106,7 +106,7 @@ def audit_summary(logs: DataFrame, batches: DataFrame, as_of: datetime | str) ->
         ("traceability_score", traceability_score(batches, "dashboard", as_of), "score"),
         ("excursions_30d", excursions, "n"),
     ])
-    overall = F.round((F.col("temperature_score") + F.col("traceability_score")) / 2, 1)
+    overall = F.round(mean_of_scores(F.col("temperature_score"), F.col("traceability_score")), 1)
     return row.select(
         "temperature_score", "traceability_score", overall.alias("overall_score"),
         F.when(overall >= PASS_THRESHOLD, "PASS").otherwise("FAIL").alias("status"),

@@ -88,23 +88,21 @@ def validated_batches(spark: SparkSession, batches: DataFrame, out_dir: str) ->
 
     Returns the violations read back from the written quarantine.
     """
-    found = quality.validate_batches(batches)
-    per_row = found.groupBy("id").agg(F.collect_list(F.struct("field", "rule", "value", "message"))
-                                      .alias("violations"))
-    batches.join(per_row, "id", "left_anti").write.parquet(os.path.join(out_dir, "passed"))
-    batches.join(per_row, "id").write.parquet(os.path.join(out_dir, "quarantine"))
+    judged = quality.with_failures(batches, quality.BATCH_RULES)
+    judged.where(F.size("failures") == 0).drop("failures").write.parquet(os.path.join(out_dir, "passed"))
+    judged.where(F.size("failures") > 0).write.parquet(os.path.join(out_dir, "quarantine"))
     quarantine = spark.read.parquet(os.path.join(out_dir, "quarantine"))
-    return (quarantine.select("id", F.explode("violations").alias("v"))
-            .select("id", "v.field", "v.rule", "v.value", "v.message"))
+    return quarantine.select("id", F.inline("failures"))
 
 
-def export_allergen_matrix(spark: SparkSession, products: DataFrame, out_dir: str) -> str:
+def export_allergen_matrix(spark: SparkSession, products: DataFrame, out_dir: str,
+                           names: list[str] | None = None) -> str:
     """Write the wide allergen matrix (one column per allergen) as CSV with a header.
 
     Allergen names are case-sensitive, so the write runs with case-sensitive
     column resolution; the setting is restored afterwards.
     """
-    names = allergens.allergen_vocabulary(products)
+    names = allergens.allergen_vocabulary(products) if names is None else names
     path = os.path.join(out_dir, "allergen_matrix_csv")
     previous = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
@@ -116,11 +114,6 @@ def export_allergen_matrix(spark: SparkSession, products: DataFrame, out_dir: st
     return path
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    """JSON-lines export of any result to a new folder."""
-    df.write.json(path)
-
-
 NIGHTLY_COMPLIANCE_REPORTS_SQL = """
 SELECT 'yield_analysis' AS report, count(*) AS rows FROM ({yield_analysis})
 UNION ALL SELECT 'temperature_report', count(*) FROM ({temperature_report})

@@ -16,8 +16,8 @@ from coldline.functions import codes
 from coldline.operators import (allergens, erp, production, quality, questions, retrieval,
                                 scores, shelf_life, signals, temperature, timeseries, trace)
 from coldline.plans import jobs
-from coldline.session import run_folder
-from coldline.sources.tables import read_table
+from coldline.session import run_folder, shared_folder
+from coldline.sources.tables import read_table, table_path
 from coldline.streaming import streams
 
 REPORT_AS_OF = "2025-12-31T12:00:00+00:00"
@@ -229,7 +229,7 @@ def allergen_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form matrix; the wide matrix is exported as CSV alongside."""
     products = _t(spark, tables_dir, "products")
     names = allergens.allergen_vocabulary(products)
-    jobs.export_allergen_matrix(spark, products, run_folder(spark, "allergen_matrix"))
+    jobs.export_allergen_matrix(spark, products, run_folder(spark, "allergen_matrix"), names)
     return allergens.allergen_matrix(products, names)
 
 
@@ -345,39 +345,39 @@ def latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
 
 def golden_signals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = streams.stream_folders(run_folder(spark, "golden_signals_stream"))
+    source, options = streams.file_source(spark, table_path(tables_dir, "request_log"))
     streams.run_available(streams.start_golden_signals(
-        spark, tables_dir, f["store"], f["table"], f["checkpoint"], available_now=True,
-        pathGlobFilter="request_log.parquet"))
-    return streams.read_output(spark, f["table"], [
-        "window_start", "window_end", "total_requests", "rps", "error_count", "error_rate",
-        "p50", "p95", "p99"])
+        spark, source, f["store"], f["table"], f["checkpoint"], available_now=True,
+        **options))
+    return streams.read_output(spark, f["table"], "window_start timestamp, window_end timestamp, total_requests long, rps double, "
+                               "error_count long, error_rate double, p50 double, p95 double, p99 double")
 
 
 def reading_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = streams.stream_folders(run_folder(spark, "reading_ingest_stream"))
+    source, options = streams.file_source(spark, table_path(tables_dir, "temperature_logs"))
     streams.run_available(streams.start_reading_ingest(
-        spark, tables_dir, f["table"], f["checkpoint"], available_now=True,
-        pathGlobFilter="temperature_logs.parquet"))
-    return streams.read_output(spark, f["table"], [
-        "id", "location", "temperature", "recorded_at", "recorded_by", "is_excursion",
-        "received_at", "lateness_seconds"])
+        spark, source, f["table"], f["checkpoint"], available_now=True,
+        **options))
+    return streams.read_output(spark, f["table"], "id long, location string, temperature double, recorded_at timestamp, recorded_by string, "
+                               "is_excursion boolean, received_at timestamp, lateness_seconds long")
 
 
 def excursion_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = streams.stream_folders(run_folder(spark, "excursion_alert_stream"))
+    source, options = streams.file_source(spark, table_path(tables_dir, "temperature_logs"))
     streams.run_available(streams.start_excursion_alerts(
-        spark, tables_dir, _t(spark, tables_dir, "thresholds"), f["table"], f["checkpoint"],
-        available_now=True, pathGlobFilter="temperature_logs.parquet"))
-    return streams.read_output(spark, f["table"], [
-        "id", "location", "temperature", "recorded_at", "threshold_min", "threshold_max",
-        "severity"])
+        spark, source, _t(spark, tables_dir, "thresholds"), f["table"], f["checkpoint"],
+        available_now=True, **options))
+    return streams.read_output(spark, f["table"], "id long, location string, temperature double, recorded_at timestamp, threshold_min double, "
+                               "threshold_max double, severity string")
 
 
 # Jobs
 
 def nightly_compliance_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.nightly_compliance_reports(spark, tables_dir,
-                                           run_folder(spark, "nightly_compliance_reports"))
+                                           os.path.join(shared_folder(spark), "nightly_compliance_reports"))
 
 
 def compliance_tables_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

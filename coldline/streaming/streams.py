@@ -36,6 +36,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Folder and options by which a stream reads a table kept as a folder or as one file."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
+        return path, {}
+    return os.path.dirname(path), {"pathGlobFilter": os.path.basename(path)}
+
+
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -154,9 +162,12 @@ def start_golden_signals(spark: SparkSession, source: str, store: str, table: st
     return _start(stream, handle, checkpoint, available_now, processing_time)
 
 
-def read_output(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """The rows a stream has written, without its partition column."""
-    return spark.read.parquet(table).select(*columns)
+def read_output(spark: SparkSession, table: str, columns: str) -> DataFrame:
+    """What a stream wrote; ``columns`` (names and types) also serves a table without rows yet."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], columns)
+    empty = spark.createDataFrame([], columns)
+    return spark.read.parquet(table).select(*empty.columns)
 
 
 def run_available(query: StreamingQuery) -> None:

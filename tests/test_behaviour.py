@@ -222,3 +222,10 @@ def test_approximate_percentiles_are_actual_values_close_in_rank(spark):
         exact = math.ceil(p * n)
         ranks = [i + 1 for i, v in enumerate(values) if v == got]
         assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n
+
+
+def test_percentages_and_means_on_a_tie_round_up(spark):
+    from coldline.functions.numbers import mean_of_scores, pct
+    row = spark.range(1).select(pct(F.lit(23), F.lit(80), 1).alias("p"),
+                                F.round(mean_of_scores(F.lit(80.1), F.lit(80.8)), 1).alias("m")).first()
+    assert (row.p, row.m) == (28.8, 80.5)

@@ -70,12 +70,24 @@ def test_golden_signals_stream_includes_late_rows(spark, scratch):
             recursiveFileLookup="true"))
         if not os.path.exists(os.path.join(src, "part2")):
             _write(requests(spark, late + rows[10:15]), src, "part2")
-    got = sorted((tuple(_norm(v, 9) for v in r) for r in streams.read_output(spark, f["table"], [
-        "window_start", "window_end", "total_requests", "rps", "error_count", "error_rate",
-        "p50", "p95", "p99"]).collect()), key=_key)
+    got = sorted((tuple(_norm(v, 9) for v in r) for r in streams.read_output(spark, f["table"], (
+        "window_start timestamp, window_end timestamp, total_requests long, "
+        "rps double, error_count long, error_rate double, p50 double, p95 double, p99 double")).collect()), key=_key)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW request_log AS SELECT * FROM read_parquet('{src}/*/*.parquet')")
     want = sorted((tuple(_norm(v, 9) for v in r)
                    for r in con.execute(streams.GOLDEN_SIGNALS_STREAM_SQL).fetchall()), key=_key)
     assert len(got) == len(want) and all(_close(w, g) for w, g in zip(want, got))
+
+
+def test_stream_source_of_a_folder_and_of_one_file(spark, scratch):
+    folder = os.path.join(scratch, "readings.parquet")
+    spark.range(3).write.parquet(folder)
+    assert streams.file_source(spark, folder) == (folder, {})
+    part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert streams.file_source(spark, os.path.join(folder, part)) == (folder, {"pathGlobFilter": part})
+
+
+def test_output_of_a_stream_that_wrote_nothing_is_empty(spark, scratch):
+    assert streams.read_output(spark, os.path.join(scratch, "none"), "id long").collect() == []
