@@ -132,6 +132,10 @@ WHERE regexp_matches(allergens, {term}, 'i')
 """
 
 
+# Ids are unique, so a line's runs of one day are numbered in buckets of at most this many.
+IDS_PER_BUCKET = 1 << 20
+
+
 def allergen_changeover(batches: DataFrame, products: DataFrame) -> DataFrame:
     """Runs that follow, on the same line, a run carrying allergens absent from them.
 
@@ -145,7 +149,7 @@ def allergen_changeover(batches: DataFrame, products: DataFrame) -> DataFrame:
             .select("id", "line_number", "production_date", "product_id")
             .join(p, "product_id"))
     pos = global_positions(runs, ["line_number"], "production_date", "id", drop_copies=False,
-                           bucket=F.unix_date(F.col("production_date")))
+                           bucket=F.struct("production_date", F.floor(F.col("id") / IDS_PER_BUCKET)))
     prev = pos.select("line_number", (F.col("_pos") + 1).alias("_pos"),
                       F.col("id").alias("previous_id"), F.col("_set").alias("_prev_set"))
     carried = F.array_sort(F.array_except(F.col("_prev_set"), F.col("_set")))

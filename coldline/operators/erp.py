@@ -54,15 +54,24 @@ def _split_cells(row: Column, sep: Column) -> Column:
         F.regexp_replace(c, r'^"(.*)"$', "$1"), '""', '"'))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows behind a generator.
+
+    Without it Spark would move a column's expression into the lambdas that use it, and
+    split a whole file again for each of its rows.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def file_rows(exports: DataFrame) -> DataFrame:
     """Per file: encoding, separator, line count and the non-empty rows as cells."""
     encoding, text = decoded_text(F.col("content"))
     base = exports.select("path", encoding.alias("encoding"), text_lines(text).alias("_lines"))
     sep = separator(F.get(F.col("_lines"), 0))
     rows = F.filter(F.col("_lines"), lambda l: l != "")
-    return base.select(
+    return computed_once(base.select(
         "path", "encoding", sep.alias("separator"), F.size("_lines").cast("long").alias("lines"),
-        F.transform(rows, lambda r: _split_cells(r, sep)).alias("cells"))
+        F.transform(rows, lambda r: _split_cells(r, sep)).alias("cells")))
 
 
 def _row_text(cells: Column) -> Column:
@@ -107,8 +116,8 @@ def _indexes(count: Column) -> Column:
         F.array().cast("array<int>"))
 
 
-def erp_report_layout(exports: DataFrame) -> DataFrame:
-    """Header row, footer cut and number of data rows of each export (rows 0-based)."""
+def located_rows(exports: DataFrame) -> DataFrame:
+    """The rows of each export with its header row, footer cut and the indexes of its data rows."""
     rows = file_rows(exports)
     cells = F.col("cells")
     n = F.size(cells)
@@ -136,10 +145,16 @@ def erp_report_layout(exports: DataFrame) -> DataFrame:
     marked = rows.select("path", "cells", header.alias("header_row"), footer.alias("footer_row"),
                          non_empty.alias("_filled"))
     first_data = F.coalesce(F.col("header_row"), F.lit(0))
-    data = F.size(F.filter(F.col("_filled"), lambda i: (i > first_data) & (
-        F.col("footer_row").isNull() | (i < F.col("footer_row")))))
-    return marked.select("path", F.col("header_row").cast("int"), F.col("footer_row").cast("int"),
-                         data.cast("long").alias("data_rows"))
+    data = F.filter(F.col("_filled"), lambda i: (i > first_data) & (
+        F.col("footer_row").isNull() | (i < F.col("footer_row"))))
+    return computed_once(marked.select("path", "cells", F.col("header_row").cast("int"),
+                                       F.col("footer_row").cast("int"), data.alias("data")))
+
+
+def erp_report_layout(exports: DataFrame) -> DataFrame:
+    """Header row, footer cut and number of data rows of each export (rows 0-based)."""
+    return located_rows(exports).select("path", "header_row", "footer_row",
+                                        F.size("data").cast("long").alias("data_rows"))
 
 
 # Header aliases of ERP exports per data kind: (normalised header, canonical column),
@@ -242,6 +257,40 @@ def parse_timestamp_text(c: Column) -> Column:
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in TIMESTAMP_FORMATS + DATE_FORMATS])
 
 
+def with_headers(exports: DataFrame) -> DataFrame:
+    """Add to :func:`located_rows` the data kind, the headers, and what became of each.
+
+    ``names`` are the normalised headers and ``targets`` their canonical columns (empty if
+    none). ``dropped`` marks columns that have neither a header nor a value.
+    """
+    def has_value(i: Column) -> Column:
+        return F.exists("data", lambda row: F.get(F.get(F.col("cells"), row), i) != "")
+
+    named = (located_rows(exports).withColumn("kind", _kind(F.col("path")))
+            .withColumn("headers", F.get(F.col("cells"), F.coalesce("header_row", F.lit(0))))
+            .withColumn("names", F.transform("headers", normalise_header))
+            .withColumn("aliases", _alias_pairs(F.col("kind"))))
+    return computed_once(
+        computed_once(named).withColumn("targets", map_headers(F.col("names"), F.col("aliases"))).drop("aliases")
+        .withColumn("dropped", F.transform("names", lambda name, i: (name == "") & ~F.coalesce(
+            has_value(i), F.lit(False)))))
+
+
+def erp_header_mapping(exports: DataFrame) -> DataFrame:
+    """What became of every column of every export, for whoever maintains the aliases.
+
+    One row per (path, position): the header as written, its canonical ``column`` if it has
+    one, and ``outcome``: 'mapped', 'unmapped', or 'dropped' for a column with neither a
+    header nor a value. Files without any row have none.
+    """
+    column = F.nullif(F.col("h.targets"), F.lit(""))
+    return (with_headers(exports)
+            .select("path", "kind", F.posexplode(F.arrays_zip("headers", "targets", "dropped")).alias("position", "h"))
+            .select("path", "kind", "position", F.col("h.headers").alias("header"), column.alias("column"),
+                    F.when(F.col("h.dropped"), "dropped").when(column.isNull(), "unmapped")
+                    .otherwise("mapped").alias("outcome")))
+
+
 def erp_normalised_values(exports: DataFrame) -> DataFrame:
     """Every data cell of every export in long form, under its canonical column.
 
@@ -250,25 +299,15 @@ def erp_normalised_values(exports: DataFrame) -> DataFrame:
     when no alias applies, with ``mapped`` false); ``value`` is the cleaned text
     (ISO dates from ISO or day-first input, numbers parsed, else NULL).
     """
-    rows = file_rows(exports).withColumn("kind", _kind(F.col("path")))
-    layout = erp_report_layout(exports).select("path", "header_row", "footer_row")
-    cells = F.col("cells")
-    header = F.coalesce(F.col("header_row"), F.lit(0))
-    names = F.transform(F.element_at(cells, header + 1), normalise_header)
-    targets = map_headers(names, _alias_pairs(F.col("kind")))
-    n = F.size(cells)
-    data_idx = F.filter(_indexes(n), lambda i: (i > header) & (
-        F.col("footer_row").isNull() | (i < F.col("footer_row")))
-        & (F.size(F.filter(F.element_at(cells, i + 1), lambda c: c != "")) > 0))
-    per_file = (rows.join(layout, "path")
-                .select("path", "kind", names.alias("_names"), targets.alias("_targets"),
-                        F.transform(data_idx, lambda i: F.element_at(cells, i + 1)).alias("_rows")))
-    exploded = per_file.select("path", "kind", "_names", "_targets",
+    per_file = with_headers(exports).select(
+        "path", "kind", F.col("names").alias("_names"), F.col("targets").alias("_targets"), "dropped",
+        F.transform("data", lambda i: F.get(F.col("cells"), i)).alias("_rows"))
+    exploded = per_file.select("path", "kind", "_names", "_targets", "dropped",
                                F.posexplode("_rows").alias("row", "_cells"))
     values = exploded.select(
         "path", "kind", F.col("row").cast("long"),
-        F.posexplode(F.arrays_zip(F.col("_names").alias("h"), F.col("_targets").alias("t")))
-        .alias("_i", "_ht"), "_cells")
+        F.posexplode(F.arrays_zip(F.col("_names").alias("h"), F.col("_targets").alias("t"), "dropped"))
+        .alias("_i", "_ht"), "_cells").where(~F.col("_ht.dropped"))
     raw = F.nullif(F.get(F.col("_cells"), F.col("_i")), F.lit(""))
     column = F.when(F.col("_ht.t") != "", F.col("_ht.t")).otherwise(F.col("_ht.h"))
     out = values.select("path", "kind", "row", column.alias("column"),
@@ -310,12 +349,58 @@ REQUIRED_COLUMNS = {
 }
 
 
-def erp_required_columns(values: DataFrame) -> DataFrame:
-    """Per export file: required canonical columns missing after header mapping."""
-    present = values.where("mapped").groupBy("path", "kind").agg(
-        F.collect_set("column").alias("_have"))
+def erp_required_columns(exports: DataFrame) -> DataFrame:
+    """Per export file: required canonical columns missing after header mapping.
+
+    Every file is listed, also one without a header or data; only headers are read.
+    Files outside the known folders have no required columns, and NULL in both results.
+    """
     required = F.lit(None).cast("array<string>")
     for kind, cols in REQUIRED_COLUMNS.items():
         required = F.when(F.col("kind") == kind, F.array(*[F.lit(c) for c in cols])).otherwise(required)
-    return present.select("path", "kind", F.array_sort(F.array_except(required, F.col("_have")))
+    have = F.coalesce("targets", F.array().cast("array<string>"))
+    return with_headers(exports).select("path", "kind", F.array_sort(F.array_except(required, have))
                           .alias("missing")).withColumn("valid", F.size("missing") == 0)
+
+
+# Uploads are judged by these folders, under their own column names.
+UPLOAD_COLUMNS = {"temperature": REQUIRED_COLUMNS["temperature"],
+                  "production": REQUIRED_COLUMNS["production"],
+                  "raw_material": REQUIRED_COLUMNS["raw_materials"]}
+UPLOAD_SUFFIX = r"\.(csv|xlsx|xls)\z"
+DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def upload_feedback(exports: DataFrame) -> DataFrame:
+    """Tells the sender of each upload whether its columns suffice, and how many temperatures are no numbers.
+
+    Uploads must use the plain column names; aliases are not applied here. Files in other
+    folders are left out. ``non_numeric`` is NULL but for temperature files that pass.
+    """
+    parts = F.split("path", "/")
+    kind, name = F.get(parts, F.size(parts) - 2), F.lower(F.element_at(parts, -1))
+    needed = F.element_at(F.create_map(*[x for k, columns in UPLOAD_COLUMNS.items() for x in (
+        F.lit(k), F.array(*map(F.lit, columns)))]), F.col("kind"))
+    headers = F.get(F.col("cells"), F.coalesce("header_row", F.lit(0)))
+    names = F.coalesce(F.transform(headers, lambda h: F.replace(F.lower(strip_ws(h)), F.lit(" "), F.lit("_"))),
+                       F.array().cast("array<string>"))
+    at = (F.array_position("names", "temperature") - 1).cast("int")
+    wrong = F.filter("data", lambda row: ~F.coalesce(
+        F.get(F.get(F.col("cells"), row), at).rlike(DECIMAL_NUMBER), F.lit(False)))
+    judged = (located_rows(exports).withColumns({"kind": kind, "file": name, "names": names})
+              .where(F.col("kind").isin(*UPLOAD_COLUMNS))
+              .withColumn("missing", F.array_except(needed, F.col("names")))
+              .withColumn("ok", F.col("file").rlike(UPLOAD_SUFFIX) & (F.size("missing") == 0))
+              .withColumn("records", F.size("data").cast("long"))
+              .withColumn("non_numeric", F.when(F.col("ok") & (F.col("kind") == "temperature"),
+                                                F.size(wrong).cast("long"))))
+    required = F.when(F.col("kind") == "temperature", ". Required: " + ", ".join(
+        UPLOAD_COLUMNS["temperature"])).otherwise("")
+    message = (F.when(~F.col("file").rlike(UPLOAD_SUFFIX), F.concat(
+        F.lit("Unsupported file type: "), "file", F.lit(". Use .csv, .xlsx, or .xls")))
+        .when(F.size("missing") > 0, F.concat(F.lit("Missing columns: "), F.array_join("missing", ", "), required))
+        .when(F.col("non_numeric") > 0, F.concat(F.lit("Warning: "), F.col("non_numeric").cast("string"), F.lit(
+            " rows have non-numeric temperatures (will be skipped)")))
+        .otherwise(F.concat(F.lit("Valid: "), F.col("records").cast("string"), F.lit(" "),
+                            F.replace("kind", F.lit("_"), F.lit(" ")), F.lit(" records found"))))
+    return judged.select("path", "kind", "ok", "records", "non_numeric", message.alias("message"))

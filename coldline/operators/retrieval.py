@@ -1,11 +1,12 @@
 """Procedure (SOP) retrieval: corpus index, keyword search, snippets.
 
 Search is substring-based: a query term scores every occurrence inside a
-document, including inside longer words. To avoid scoring every (question,
-document) pair, documents are indexed by their character trigrams; each term
-is looked up by its first trigram, and only documents holding that trigram
-are counted exactly. Every term is at least three characters long, so any
-document that contains it is among the candidates.
+document, including inside longer words. A term has only word characters, so
+each occurrence lies within one word. Documents are therefore reduced to counts
+of their words, terms are matched with the distinct words of all documents
+(found through the term's first three characters), and the bodies stay where
+they are. Documents that cannot be among the best of a question are never
+paired with it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldline.functions.codes import strip_ws
+from coldline.session import materialize
 
 TERM_PATTERN = r"[\p{L}\p{N}_]+"
 MIN_TERM_LENGTH = 3
@@ -57,68 +59,99 @@ def sop_index(docs: DataFrame) -> DataFrame:
 
 
 def query_terms(questions: DataFrame) -> DataFrame:
-    """(question_id, pos, term): terms of non-blank questions in query order."""
+    """(question_id, terms): the terms of non-blank questions in query order."""
     terms = F.filter(F.regexp_extract_all(F.lower(F.col("question")), F.lit(TERM_PATTERN), 0),
                      lambda t: F.length(t) >= MIN_TERM_LENGTH)
     return (questions.where(F.col("question").isNotNull() & (strip_ws(F.col("question")) != ""))
-            .select("question_id", F.posexplode(terms).alias("pos", "term")))
+            .select("question_id", terms.alias("terms")))
 
 
 # Every overlapping run of three characters, found in one regular-expression pass.
 TRIGRAM_PATTERN = r"(?s)(?=(.{3}))"
 
 
-def trigram_rows(df: DataFrame, key: str, text: str) -> DataFrame:
-    """Distinct (key, tri) rows: the overlapping character trigrams of ``text``."""
-    tris = F.regexp_extract_all(F.col(text), F.lit(TRIGRAM_PATTERN), 1)
-    return df.select(key, F.explode(tris).alias("tri")).distinct()
+def term_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, path, chars, hits): non-overlapping occurrences of each term in each document.
 
-
-def term_hits(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, path, hits): non-overlapping occurrences of each term in each document
-    that contains it.
-
-    Candidates come from the trigram index: a document holding the term holds
-    its first trigram. Each candidate is then counted exactly; the count is
-    pinned in an aggregate so the optimizer cannot re-evaluate it after the
-    fan-out to questions.
+    ``chars`` is the length of the document's body.
     """
-    lowered = docs.select("path", F.lower("body").alias("_lb"))
-    doc_tri = trigram_rows(lowered, "path", "_lb")
-    first = terms.select("term").distinct().select("term", F.substring("term", 1, 3).alias("tri"))
-    cand = first.join(doc_tri, "tri").select("term", "path")
-    lb, term = F.col("_lb"), F.col("term")
-    hits = ((F.length(lb) - F.length(F.replace(lb, term, F.lit("")))) / F.length(term)).cast("long")
-    return (cand.join(lowered, "path")
-            .groupBy("term", "path").agg(F.max(hits).alias("hits"))
-            .where(F.col("hits") > 0))
+    words = (docs.select("path", F.greatest(F.length("body"), F.lit(1)).alias("chars"), F.explode(
+        F.regexp_extract_all(F.lower("body"), F.lit(TERM_PATTERN), 0)).alias("word"))
+        .where(F.length("word") >= MIN_TERM_LENGTH)
+        .groupBy("path", "chars", "word").agg(F.count(F.lit(1)).alias("n")))
+    word, term = F.col("word"), F.col("term")
+    by_trigram = words.select("word").distinct().select("word", F.explode(F.array_distinct(
+        F.regexp_extract_all(word, F.lit(TRIGRAM_PATTERN), 1))).alias("trigram"))
+    each = ((F.length(word) - F.length(F.replace(word, term, F.lit("")))) / F.length(term)).cast("long")
+    holding = (terms.select("term").distinct().withColumn("trigram", F.substring("term", 1, 3))
+               .join(by_trigram, "trigram").select("term", "word", each.alias("each")).where("each > 0"))
+    return (holding.join(words, "word").groupBy("term", "path", "chars")
+            .agg(F.sum(F.col("each") * F.col("n")).alias("hits")))
+
+
+def density_level(density: Column) -> Column:
+    """The power of two at or below a density, as its exponent."""
+    return F.floor(F.log2(density)).cast("int")
+
+
+def contenders(wanted: DataFrame, postings: DataFrame, top_k: int) -> DataFrame:
+    """(query, path) pairs that may reach the ``top_k`` best; all others are proven not to.
+
+    If a term alone gives ``top_k`` documents a score of ``s``, no document below ``s`` gets
+    in. One that reaches ``s`` with m terms has ``s / m`` from at least one of them. Postings
+    are looked up by term and density level, so those too thin are never paired.
+    """
+    density = F.col("hits") / F.col("chars")
+    best = (postings.select("term", density.alias("density"))
+            .withColumn("place", F.row_number().over(Window.partitionBy("term").orderBy(F.desc("density"))))
+            .where(F.col("place") <= top_k).groupBy("term")
+            .agg(F.max("density").alias("top"), F.min(F.when(F.col("place") == top_k, F.col("density"))).alias("kth")))
+    found = wanted.join(best, "term")
+    enough = found.groupBy("query").agg(
+        (F.max(F.coalesce("kth", F.lit(0.0)) * F.col("times")) / F.count("*")).alias("enough"))
+    # One level is allowed for rounding.
+    lowest = F.greatest(F.lit(LOWEST_LEVEL), F.coalesce(
+        density_level(F.nullif(F.col("enough"), F.lit(0.0)) / F.col("times")) - 1, F.lit(LOWEST_LEVEL)))
+    highest = density_level(F.col("top"))
+    return (found.join(enough, "query")
+            .select("query", "term", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))).alias("level"))
+            .join(postings.select("term", "path", density_level(density).alias("level")), ["term", "level"])
+            .select("query", "path").distinct())
+
+
+# Bodies have fewer than 2**31 characters, so no density lies below this level.
+LOWEST_LEVEL = -31
 
 
 def sop_naive_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K) -> DataFrame:
-    """Top documents per question by term-hit density (hits per body character)."""
-    indexed = indexed_documents(docs).select("path", "body")
-    terms = query_terms(questions)
-    hits = term_hits(indexed, terms)
-    lengths = indexed.select("path", F.greatest(F.length("body"), F.lit(1)).alias("_len"))
-    scored = (terms.join(hits, "term")
-              .groupBy("question_id", "path").agg(F.sum("hits").alias("_hits"))
-              .join(lengths, "path")
-              .withColumn("_score", F.col("_hits") / F.col("_len")))
-    w = Window.partitionBy("question_id").orderBy(F.col("_score").desc(), F.col("path"))
-    return (scored.where(F.col("_score") > 0)
-            .withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= top_k)
+    """Top documents per question by term-hit density (hits per body character).
+
+    Questions with the same terms are answered once. The word counts of the documents
+    are written to the shared folder, as several steps read them.
+    """
+    asked = query_terms(questions).withColumn("terms", F.array_sort("terms"))
+    queries = asked.groupBy("terms").agg(F.min("question_id").alias("query"))
+    wanted = (queries.select("query", F.explode("terms").alias("term"))
+              .groupBy("query", "term").agg(F.count(F.lit(1)).alias("times")))
+    postings = materialize(docs.sparkSession, term_postings(
+        indexed_documents(docs).select("path", "body"), wanted), "procedure_postings")
+    scored = (contenders(wanted, postings, top_k).join(wanted, "query").join(postings, ["term", "path"])
+              .groupBy("query", "path", "chars").agg(F.sum(F.col("hits") * F.col("times")).alias("_hits"))
+              .withColumn("_score", F.col("_hits") / F.col("chars")))
+    w = Window.partitionBy("query").orderBy(F.col("_score").desc(), F.col("path"))
+    ranked = (scored.withColumn("rank", F.row_number().over(w).cast("int"))
+              .where(F.col("rank") <= top_k))
+    return (asked.join(queries, "terms").join(ranked, "query")
             .select("question_id", "rank", "path", F.round("_score", 4).alias("score")))
 
 
 def sop_snippets(docs: DataFrame, questions: DataFrame, hits: DataFrame) -> DataFrame:
     """A 320-character snippet of each hit, centred on the first query term found."""
-    terms = (query_terms(questions).groupBy("question_id")
-             .agg(F.sort_array(F.collect_list(F.struct("pos", "term"))).alias("_t")))
+    terms = query_terms(questions).withColumnRenamed("terms", "_t")
     body = indexed_documents(docs).select("path", "body")
     rows = hits.join(terms, "question_id").join(body, "path")
     lb = F.lower(F.col("body"))
-    found = F.filter(F.transform(F.col("_t"), lambda s: F.position(s["term"], lb)), lambda p: p > 0)
+    found = F.filter(F.transform(F.col("_t"), lambda t: F.position(t, lb)), lambda p: p > 0)
     start = F.coalesce(F.greatest(F.get(found, 0) - 1 - SNIPPET_LEAD, F.lit(0)), F.lit(0))
     raw = F.substring(F.col("body"), start + 1, SNIPPET_CHARS)
     text = strip_ws(F.regexp_replace(raw, r"(?U)\s+", " "))

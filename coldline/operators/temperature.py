@@ -82,15 +82,14 @@ FROM u GROUP BY location
 def latest_readings(logs: DataFrame) -> DataFrame:
     """Readings at each location's latest time (all of them on a tie).
 
-    The per-location maximum is a partial aggregate; only the matching rows
-    are de-duplicated, so no full shuffle of the readings is needed.
+    Every task keeps only the readings at its own latest time of a location, so few
+    rows are shuffled.
     """
-    latest = logs.groupBy("location").agg(F.max("recorded_at").alias("recorded_at"))
-    return (clean_readings(logs.select("id", "location", "temperature", "recorded_at",
-                                       "recorded_by"))
-            .join(latest, ["location", "recorded_at"], "left_semi")
-            .distinct()
-            .select("location", "id", "temperature", "recorded_at", "recorded_by"))
+    newest_first = Window.partitionBy("location").orderBy(F.col("recorded_at").desc())
+    return (clean_readings(logs.select("location", "id", "temperature", "recorded_at", "recorded_by"))
+            .where(F.col("location").isNotNull() & F.col("recorded_at").isNotNull())
+            .withColumn("_place", F.rank().over(newest_first)).where(F.col("_place") == 1)
+            .drop("_place").distinct())
 
 
 LATEST_READINGS_SQL = f"""

@@ -50,7 +50,12 @@ def nightly_compliance_reports(spark: SparkSession, tables_dir: str, out_dir: st
 def compliance_tables_refresh(spark: SparkSession, tables_dir: str, database: str,
                               location: str) -> DataFrame:
     """Rebuild the yield, shelf-life risk and daily production tables of a catalog
-    database and define the reading-anomaly view; report each object's rows."""
+    database and define the reading-anomaly view; report each object's rows.
+
+    ``location`` is a new folder for this run. The anomalies are written there, and the
+    view, which outlives the session, then shows these rows until the next refresh. The
+    database is also made there if it does not exist yet.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     register_catalog_tables(spark, tables_dir, database, ["batches", "temperature_logs"])
     batches = spark.table(f"{database}.batches")
@@ -62,9 +67,10 @@ def compliance_tables_refresh(spark: SparkSession, tables_dir: str, database: st
     }
     for name, df in tables.items():
         df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-    timeseries.rolling_anomaly(logs).createOrReplaceTempView("temp_anomalies")
-    items = [(name, spark.table(f"{database}.{name}")) for name in tables]
-    items.append(("temp_anomalies", spark.table("temp_anomalies")))
+    anomalies = os.path.join(location, "anomaly_rows")
+    timeseries.rolling_anomaly(logs).write.parquet(anomalies)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.temp_anomalies AS SELECT * FROM parquet.`{anomalies}`")
+    items = [(name, spark.table(f"{database}.{name}")) for name in [*tables, "temp_anomalies"]]
     counted = _counts(spark, items, "name")
     return counted.select("name", F.when(F.col("name") == "temp_anomalies", "view")
                           .otherwise("table").alias("kind"), "rows")

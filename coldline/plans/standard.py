@@ -381,9 +381,7 @@ def nightly_compliance_reports(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def compliance_tables_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    location = run_folder(spark, "catalog")
-    database = CATALOG_DATABASE + "_" + os.path.basename(location)[:12]
-    return jobs.compliance_tables_refresh(spark, tables_dir, database, location)
+    return jobs.compliance_tables_refresh(spark, tables_dir, CATALOG_DATABASE, run_folder(spark, "catalog"))
 
 
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,7 +395,15 @@ def erp_normalised_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def erp_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return erp.erp_required_columns(erp.erp_normalised_values(_t(spark, tables_dir, "erp_exports")))
+    return erp.erp_required_columns(_t(spark, tables_dir, "erp_exports"))
+
+
+def erp_header_mapping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erp.erp_header_mapping(_t(spark, tables_dir, "erp_exports"))
+
+
+def upload_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erp.upload_feedback(_t(spark, tables_dir, "erp_exports"))
 
 
 def validate_allergens(spark: SparkSession, tables_dir: str) -> DataFrame:

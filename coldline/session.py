@@ -33,6 +33,8 @@ def build_session(app_name: str = "coldline", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Listings of up to 5,000 rows limit their rows in every task, before the shuffle.
+               .config("spark.sql.optimizer.windowGroupLimitThreshold", "5000")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -35,12 +35,18 @@ def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None
 
 def register_catalog_tables(spark: SparkSession, tables_dir: str, database: str,
                             names: list[str]) -> None:
-    """Expose parquet tables as external tables of a catalog database."""
+    """Expose parquet tables as external tables of a catalog database.
+
+    A table that is already there is pointed at this folder; no data is touched.
+    """
     for name in names:
         qualified = f"{database}.{name}"
         if not spark.catalog.tableExists(qualified):
             spark.catalog.createTable(qualified, path=table_path(tables_dir, name),
                                       source="parquet", schema=TABLES[name])
+        else:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{table_path(tables_dir, name)}'")
+            spark.catalog.refreshTable(qualified)
 
 
 def query(spark: SparkSession, sql: str, params: dict[str, Any] | None = None) -> DataFrame:

@@ -229,3 +229,14 @@ def test_percentages_and_means_on_a_tie_round_up(spark):
     row = spark.range(1).select(pct(F.lit(23), F.lit(80), 1).alias("p"),
                                 F.round(mean_of_scores(F.lit(80.1), F.lit(80.8)), 1).alias("m")).first()
     assert (row.p, row.m) == (28.8, 80.5)
+
+
+def test_catalog_refresh_replaces_its_tables(spark, data_root):
+    import os
+    from coldline.plans import standard
+    first, again, other = (standard.compliance_tables_refresh(spark, os.path.join(data_root, folder)).collect()
+                           for folder in ("sf0.001", "sf0.001", "odd"))
+    assert sorted(first) == sorted(again) != sorted(other)
+    assert [d.name for d in spark.catalog.listDatabases("compliance*")] == ["compliance"]
+    view = spark.catalog.getTable("compliance.temp_anomalies")
+    assert view.tableType == "VIEW" and not view.isTemporary

@@ -72,8 +72,7 @@ def test_snippet_centres_on_first_term(spark):
     snips = {(r.question_id, r.path): r.snippet
              for r in retrieval.sop_snippets(docs, qs, hits).collect()}
     assert snips[(1, "cold/freezer.txt")].startswith("Freezer log. Temperature")
-    long = snips.get((2, "notes/untitled-note.txt"))
-    assert long is None or long.endswith("...")
+    assert snips[(2, "notes/allergen-control.MD")] == "Allergen changeover: clean the line between runs."
 
 
 def test_question_intent_rules(spark):
@@ -145,7 +144,7 @@ def test_erp_merged_group_cells_are_filled(spark):
     vals = erp.erp_normalised_values(files)
     shift = {r.row: r.value for r in vals.where("column = 'shift'").collect()}
     assert all(v == "Day" for v in shift.values()) and len(shift) == 12
-    req = erp.erp_required_columns(vals).first()
+    req = erp.erp_required_columns(files).first()
     assert req.missing == [] and req.valid
 
 
@@ -217,3 +216,50 @@ def test_tfidf_search_equals_direct_computation(spark):
     got = {(r.question_id, r.rank): (r.path, r.score)
            for r in retrieval.sop_tfidf_search(docs, qs).collect()}
     assert got == want
+
+
+def _exports(spark, files):
+    return frame(spark, schemas.ERP_EXPORTS, [
+        dict(path=p, content=bytearray(t.encode()), length=len(t), modified_at=utc(2025, 1, 1)) for p, t in files])
+
+
+def test_every_export_is_checked_and_its_headers_reported(spark):
+    # Made-up exports: a repeated alias, an empty unnamed column, a file without rows.
+    files = _exports(spark, [("x/production/a.csv", "Lot,Batch,,Mystery\nF5001A,F5001B,,x\nF5002A,F5002B,,y\n"),
+                             ("x/production/none.csv", "")])
+    outcomes = {(r.position, r.header, r.column, r.outcome) for r in erp.erp_header_mapping(files).collect()}
+    assert outcomes == {(0, "Lot", "batch_code", "mapped"), (1, "Batch", None, "unmapped"),
+                        (2, "", None, "dropped"), (3, "Mystery", None, "unmapped")}
+    required = {r.path: (len(r.missing), r.valid) for r in erp.erp_required_columns(files).collect()}
+    assert required == {"x/production/a.csv": (3, False), "x/production/none.csv": (4, False)}
+    assert {r.column for r in erp.erp_normalised_values(files).collect()} == {"batch_code", "batch", "mystery"}
+
+
+def test_upload_feedback_messages(spark):
+    # Made-up uploads, one for each message.
+    head = "Location,Temperature,Recorded At\n"
+    files = _exports(spark, [("s/temperature/a.csv", head + "A,1.5,x\nB,,x\nC,warm,x\n"),
+                             ("s/temperature/b.csv", head + "A,-1,x\n"),
+                             ("s/temperature/c.csv", "Location,Temp\nA,1\n"),
+                             ("s/raw_material/D.TXT", "a,b\n1,2\n"), ("s/other/e.csv", "a,b\n")])
+    got = {r.path: (r.ok, r.records, r.non_numeric, r.message) for r in erp.upload_feedback(files).collect()}
+    assert got == {
+        "s/temperature/a.csv": (True, 3, 2, "Warning: 2 rows have non-numeric temperatures (will be skipped)"),
+        "s/temperature/b.csv": (True, 1, 0, "Valid: 1 temperature records found"),
+        "s/temperature/c.csv": (False, 1, None, "Missing columns: temperature, recorded_at. "
+                                                "Required: location, temperature, recorded_at"),
+        "s/raw_material/D.TXT": (False, 1, None, "Unsupported file type: d.txt. Use .csv, .xlsx, or .xls")}
+
+
+def test_search_over_many_texts_equals_brute_force(spark):
+    import random
+    rnd = random.Random(4)
+    words = ["chill", "chiller", "chillers", "log", "logs", "temperature", "of", "fish", "line", "lines", "clean"]
+    texts = {f"p/{i:03d}.md": " ".join(rnd.choices(words, k=rnd.randint(1, 60))) for i in range(80)}
+    asked = [(i, " ".join(rnd.choices(words, k=rnd.randint(1, 5)))) for i in range(40)]
+    docs = frame(spark, schemas.SOP_DOCUMENTS, [dict(path=p, body=b, modified_at=utc(2025, 1, 1))
+                                                for p, b in texts.items()])
+    qs = frame(spark, schemas.QUESTIONS, [dict(question_id=i, question=q, asked_at=utc(2025, 1, 1))
+                                          for i, q in asked])
+    got = {(r.question_id, r.rank): (r.path, r.score) for r in retrieval.sop_naive_search(docs, qs).collect()}
+    assert got == _search_brute(texts, asked)
