@@ -6,10 +6,12 @@ one place at a time gives as many MinHash coordinates as wanted from the two. Si
 coordinates make a band: documents that agree on a band meet in a bucket.
 
 Documents with equal sets are merged first. In each bucket all are compared with its
-oldest document, which joins most large groups without comparing every pair. Only
-where a bucket still holds several components are documents compared across them.
-At a similarity of 0.85 a pair meets in at least two of the 32 bands with a chance of
-0.99999.
+most central document, the one that meets the most others over all buckets. That joins
+large groups without comparing every pair, also where their members are edited copies
+of one text and lie further from each other than from it. Only where several components
+are left around a center are documents compared across them, and only if they share a
+shingle that tells them from the center. At a similarity of 0.85 a pair meets in at
+least two of the 32 bands with a chance of 0.99999.
 """
 
 from __future__ import annotations
@@ -102,15 +104,53 @@ def _sizes_allow(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+def _least_shared(a: Column, b: Column) -> Column:
+    """How many shingles two sets of these sizes share at least when they are similar."""
+    return F.ceil(SIMILAR_PERCENT * (a + b) / (100 + SIMILAR_PERCENT) - 1e-6).cast("int")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the full sets ``in_a`` and ``in_b`` of the nodes ``a`` and ``b``."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("in_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("in_b"))
+    return pairs.join(right, "b").join(left, "a")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough."""
     both = F.size(F.array_intersect("in_a", "in_b"))
-    return (pairs.join(right, "b").join(left, "a")
+    return (_with_sets(pairs, sets)
             .where(100 * both >= SIMILAR_PERCENT * (F.size("in_a") + F.size("in_b") - both)).select("a", "b"))
 
 
+def _pairs_apart(around: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different components that may be similar, among the documents around each center.
+
+    ``around`` has ``center``, ``node``, its size ``n`` and its component ``root``, and the
+    center's component ``main``. Sets that share at least s shingles also share one among
+    the first n - s + 1 of each, in whatever order both are read. Here the shingles that the
+    center lacks come first: what a document has in common with the center tells nothing
+    about its likeness to the others around it. So no similar pair is lost, and edited
+    copies of one text only meet where they share an edit.
+    """
+    smallest = around.groupBy("center").agg(F.min("n").alias("smallest"))
+    partner = F.greatest(F.col("smallest"), F.ceil(SIMILAR_PERCENT * F.col("n") / 100 - 1e-6))
+    ordered = F.concat(F.array_sort(F.array_except("in_b", "in_a")), F.array_sort(F.array_intersect("in_b", "in_a")))
+    first = F.slice(ordered, F.lit(1), (F.col("n") - _least_shared(F.col("n"), partner) + 1).cast("int"))
+    pairs = around.join(smallest, "center").withColumnsRenamed({"center": "a", "node": "b"})
+    placed = _with_sets(pairs, sets).select(
+        F.col("a").alias("center"), F.col("b").alias("node"), "n", "root", "main",
+        F.posexplode(first).alias("at", "shingle"))
+    others = placed.where("root <> main").select("center", "shingle", *[
+        F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "at")])
+    shared = _least_shared(F.col("n"), F.col("n_b"))
+    return (others.join(placed, ["center", "shingle"])
+            .where((F.col("root") != F.col("root_b")) & _sizes_allow(F.col("n"), F.col("n_b"))
+                   & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("node_b")))
+                   & (F.col("at") <= F.col("n") - shared) & (F.col("at_b") <= F.col("n_b") - shared))
+            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The group of near-duplicates of every document.
 
@@ -132,32 +172,31 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()), "shingle_set_nodes")
 
     members = nodes.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("center"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(spark, members.join(shared.drop("size"), "bucket"), "bucket_members")
-    wanted = members.groupBy("node").agg(F.count("*").alias("buckets")).where("buckets > 1")
-    wanted = nodes.join(wanted, "node").select("node", "text_hash")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(spark, members.join(shared, "bucket"), "bucket_members")
+    # A document that meets the most others lies in the middle of its group.
+    company = members.groupBy("node").agg(F.sum("size").alias("met"), F.count("*").alias("buckets"))
+    centers = (members.join(company, "node").groupBy("bucket")
+               .agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("center")))
+    wanted = nodes.join(company.where("buckets > 1"), "node").select("node", "text_hash")
     sets = materialize(spark, texts.join(wanted, "text_hash").select("node", "text").groupBy("node")
                        .agg(F.first("text").alias("text")).mapInArrow(
         _full_sets, "node bigint, shingles array<bigint>"), "full_shingle_sets")
 
     sizes = nodes.select(F.col("node").alias("a"), F.col("n").alias("n_a"))
-    stars = (members.where("node <> center").select(F.col("center").alias("a"), F.col("node").alias("b"), "n")
-             .distinct().join(sizes, "a").where(_sizes_allow(F.col("n"), F.col("n_a"))).select("a", "b"))
+    stars = (members.join(centers, "bucket").where("node <> center")
+             .select(F.col("center").alias("a"), F.col("node").alias("b"), "n").distinct()
+             .join(sizes, "a").where(_sizes_allow(F.col("n"), F.col("n_a"))).select("a", "b"))
     links = materialize(spark, _confirmed(stars, sets), "near_duplicate_links")
     groups = connected_components(spark, links)
 
-    # Buckets that still hold several components: compare across them.
-    placed = (members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    mixed = placed.groupBy("bucket").agg(F.min_by("root", "node").alias("main"), F.min("root").alias("low"),
-                                         F.max("root").alias("high")).where("low < high").select("bucket", "main")
-    placed = placed.join(mixed, "bucket").select("bucket", "node", "n", "root", "main")
-    others = placed.where("root <> main").select(
-        "bucket", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    once = (F.col("root") == F.col("main")) | (F.col("node") < F.col("b"))
-    across = (others.join(placed, "bucket").where((F.col("root") != F.col("root_b")) & once
-                                                  & _sizes_allow(F.col("n"), F.col("n_b")))
-              .groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-              .agg(F.count("*").alias("met")).where("met > 1").select("a", "b"))
+    # Around centers where several components are left, compare documents across them.
+    center_roots = groups.select(F.col("node").alias("center"), F.col("root").alias("main"))
+    around = (members.join(centers, "bucket").select("center", "node", "n").distinct()
+              .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+              .join(center_roots, "center", "left").withColumn("main", F.coalesce("main", "center")))
+    mixed = around.where("root <> main").select("center").distinct()
+    across = _pairs_apart(materialize(spark, around.join(mixed, "center"), "documents_around_centers"), sets)
     more = materialize(spark, _confirmed(across, sets), "near_duplicate_links")
     if not more.isEmpty():
         groups = connected_components(spark, links.unionByName(more))

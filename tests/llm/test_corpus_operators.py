@@ -81,6 +81,32 @@ def test_near_duplicates(spark, documents):
     assert found[3][1:] == (3, True)
 
 
+def edited_copies(n):
+    """Copies of one text with up to seven words replaced, added or left out, some copied again."""
+    rng, texts = random.Random(7), [prose(20, 160)]
+    while len(texts) < n:
+        copy = (texts[0] if rng.random() < 0.7 else rng.choice(texts)).split()
+        for _ in range(rng.randrange(8)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randrange(2)] = [f"new{rng.randrange(10**6)}"] * rng.randrange(2)
+        texts.append(" ".join(copy))
+    return texts
+
+
+def test_edited_copies_of_one_text_match_brute_force(spark):
+    copies = edited_copies(250)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, copies)]
+    component = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 85 * len(one | sets[j]) and component[i] != component[j]:
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    frame = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark, frame).collect()}
+    assert found == dict(enumerate(component)) and len(set(component)) > 20
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 31)], "a long, b long")
     found = {r.node: r.root for r in connected_components(spark, links).collect()}
