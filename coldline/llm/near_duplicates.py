@@ -190,11 +190,14 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     links = materialize(spark, _confirmed(stars, sets), "near_duplicate_links")
     groups = connected_components(spark, links)
 
-    # Around centers where several components are left, compare documents across them.
-    center_roots = groups.select(F.col("node").alias("center"), F.col("root").alias("main"))
-    around = (members.join(centers, "bucket").select("center", "node", "n").distinct()
-              .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-              .join(center_roots, "center", "left").withColumn("main", F.coalesce("main", "center")))
+    # Around groups where several components are left, compare documents across them. All
+    # buckets whose centers are in one component are read around its most central document.
+    placed = company.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    middle = placed.groupBy("root").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("middle"))
+    main = placed.join(middle, "root").select(F.col("node").alias("center"), F.col("root").alias("main"), "middle")
+    around = (members.join(centers, "bucket").select("center", "node", "n").distinct().join(main, "center")
+              .select(F.col("middle").alias("center"), "main", "node", "n").distinct()
+              .join(placed.select("node", "root"), "node"))
     mixed = around.where("root <> main").select("center").distinct()
     across = _pairs_apart(materialize(spark, around.join(mixed, "center"), "documents_around_centers"), sets)
     more = materialize(spark, _confirmed(across, sets), "near_duplicate_links")
