@@ -3,8 +3,9 @@
 The last rule compares two histograms of a document, of its character classes and of
 its language's common words, with those of all documents of that language, by the
 Jensen-Shannon distance. Junk such as upper-case shouting, symbol noise or word lists
-lies far from the usual mix. Short texts are not judged by it, as a few words make
-no histogram. Everything is written in Spark's own functions.
+lies far from the usual mix. The histograms of short texts scatter, by the inverse square
+root of their length, so the limits widen likewise. Everything is written in Spark's own
+functions.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from coldline.session import materialize
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
-MIN_JUDGED_WORDS = 100
 MAX_CHARACTER_DISTANCE = 0.22
 MAX_WORD_DISTANCE = 0.30
+#: Texts of fewer words have wider limits: the limit just below that length, and its growth.
+SHORT_WORDS = 100
+SHORT_CHARACTER_DISTANCE = (0.22, 1.5)
+SHORT_WORD_DISTANCE = (0.27, 1.0)
 SYMBOLS = "[#*$%&|<>]"
 
 #: Character classes of the histogram; what is in none of them counts as one more class.
@@ -109,6 +113,13 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
         F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))))
 
 
+def distance_limit(n_words: Column, limit: float, short: tuple[float, float]) -> Column:
+    """The largest distance allowed to a text of ``n_words`` words."""
+    start, growth = short
+    scatter = F.pow(F.greatest(n_words, F.lit(1)), F.lit(-0.5)) - SHORT_WORDS ** -0.5
+    return F.when(n_words < SHORT_WORDS, start + growth * scatter).otherwise(limit)
+
+
 def quality_measures(documents: DataFrame) -> DataFrame:
     """Add each document's measures and its two histograms (``_chars`` and ``_common``)."""
     text = whole_text()
@@ -124,7 +135,7 @@ def quality_measures(documents: DataFrame) -> DataFrame:
             .drop("_words"))
 
 
-def language_references(measured: DataFrame, min_words: int = MIN_JUDGED_WORDS) -> DataFrame:
+def language_references(measured: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Summed histograms of all documents of each language that are long enough to judge."""
     def total(column: str, n: int) -> Column:
         return F.array(*[F.sum(F.get(column, F.lit(i)).cast("double")) for i in range(n)])
@@ -137,29 +148,31 @@ def language_references(measured: DataFrame, min_words: int = MIN_JUDGED_WORDS)
 
 def quality_verdicts(measured: DataFrame, min_words: int = MIN_WORDS,
                      max_repeat_percent: int = MAX_REPEAT_PERCENT,
-                     min_judged_words: int = MIN_JUDGED_WORDS,
                      max_character_distance: float = MAX_CHARACTER_DISTANCE,
                      max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
     """Replace the histograms of :func:`quality_measures` by their distances and the verdict.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent``
-    of them in repeated 8-word windows. Documents of ``min_judged_words`` words or more
-    also go when a histogram lies further from its language's than allowed. Documents
-    without a language are compared with each other, by the English word list.
+    of them in repeated 8-word windows. Documents also go when a histogram lies further from
+    its language's than allowed; the two limits hold from ``SHORT_WORDS`` words on, and shorter
+    documents have wider ones. Documents without a language are compared with each other, by
+    the English word list.
 
     The histograms are read twice, so write ``measured`` to storage first.
     """
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    usual = (F.col("character_distance") <= max_character_distance) & (
-        F.col("word_distance") <= max_word_distance)
+    n_words = F.col("n_words")
+    usual = (F.col("character_distance") <= distance_limit(
+        n_words, max_character_distance, SHORT_CHARACTER_DISTANCE)) & (
+        F.col("word_distance") <= distance_limit(n_words, max_word_distance, SHORT_WORD_DISTANCE))
     return (measured.withColumn("_lang", F.coalesce("lang", F.lit("")))
-            .join(language_references(measured, min_judged_words), "_lang", "left")
+            .join(language_references(measured, min_words), "_lang", "left")
             .withColumns({
                 "character_distance": jensen_shannon_distance(F.col("_chars"), F.col("_usual_chars")),
                 "word_distance": jensen_shannon_distance(F.col("_common"), F.col("_usual_common")),
                 "base_failed": base_failed})
-            .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < min_judged_words) | usual))
+            .withColumn("kept", ~F.col("base_failed") & usual)
             .drop("_lang", "_chars", "_common", "_usual_chars", "_usual_common"))
 
 

@@ -120,6 +120,22 @@ def test_quality_measures_and_base_rules(spark, documents):
     assert found[4].n_words == 0 and not found[4].kept
 
 
+def ordinary(seed, n):
+    """Made-up text with as many function words as English has."""
+    rng = random.Random(seed)
+    return " ".join(rng.choice(["the", "of", "and", "to", "in", "is", "was", "that", *WORDS]) for _ in range(n))
+
+
+def test_short_word_lists_are_no_documents(spark):
+    # The word lists are made up for this test.
+    texts = [ordinary(seed, 400) for seed in range(10)] + [ordinary(30, 60), ordinary(31, 30)]
+    texts += [" | ".join(prose(seed, n).split()) for seed, n in ((32, 35), (33, 15))]
+    rows = [(i, t, "en", "a", 0) for i, t in enumerate(texts)]
+    found = {r.doc_id: r for r in quality_rules(spark, spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {i for i, r in found.items() if not r.kept} == {12, 13}
+
+
 def test_mix_takes_what_each_source_is_due(spark, documents):
     rows = mixed_documents(spark, documents).collect()
     assert len(rows) == documents.count() and all(0 <= r.taken <= 2 * r.size for r in rows)
