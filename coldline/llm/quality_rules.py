@@ -20,7 +20,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 MAX_CHARACTER_DISTANCE = 0.22
-MAX_WORD_DISTANCE = 0.30
+MAX_WORD_DISTANCE = 0.25
 #: Texts of fewer words have wider limits: the limit just below that length, and its growth.
 SHORT_WORDS = 100
 SHORT_CHARACTER_DISTANCE = (0.22, 1.5)

@@ -136,6 +136,17 @@ def test_short_word_lists_are_no_documents(spark):
     assert {i for i, r in found.items() if not r.kept} == {12, 13}
 
 
+def test_long_texts_that_turn_into_word_lists_go(spark):
+    # The text that ends in a word list is made up for this test.
+    rng = random.Random(40)
+    texts = [ordinary(seed, 400) for seed in range(10)]
+    texts.append(ordinary(41, 90) + " " + " ".join(rng.choice(WORDS) for _ in range(310)))
+    rows = [(i, t, "en", "a", 0) for i, t in enumerate(texts)]
+    found = {r.doc_id: r for r in quality_rules(spark, spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert found[10].character_distance < 0.2 and 0.25 < found[10].word_distance < 0.3
+    assert not found[10].base_failed and {i for i, r in found.items() if not r.kept} == {10}
+
+
 def test_mix_takes_what_each_source_is_due(spark, documents):
     rows = mixed_documents(spark, documents).collect()
     assert len(rows) == documents.count() and all(0 <= r.taken <= 2 * r.size for r in rows)
