@@ -12,6 +12,10 @@ benchmark item, so some pairs of windows are always aligned. They come in a few
 and an item is indexed in all that fit it. Where hashes meet, the whole item is compared with
 the document by exact edit distance.
 
+Items of fewer than ``SHORT_ITEM_BYTES`` bytes hold few such windows. They have smaller ones,
+looked for at every word of a document, and copies without edits are found by a hash of the
+whole item at every place where a word or sign begins.
+
 The benchmark is the query side: it is read in blocks of ``ITEMS_AT_ONCE`` items, and each
 block is matched against all documents, wherever they are, in one pass.
 """
@@ -27,17 +31,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldline.llm.corpus import read_corpus_table, read_documents, whole_text
-from coldline.llm.wordhash import SPACE_BYTES, blocks, word_starts
+from coldline.llm.wordhash import BYTE_BASE, SPACE_BYTES, blocks, inverse, mix, powers, word_starts
 from coldline.session import run_folder
 
 ITEMS_AT_ONCE = 2_000
 MAX_EDIT_SHARE = 0.15
 MIN_ITEM_BYTES = 32
+SHORT_ITEM_BYTES = 64
+SHORT_WINDOW_BYTES = 16
 WINDOW_BYTES = (32, 96)
 WORD_STRIDE = 6
 WALKS, SAMPLES, SAMPLED_PLACES = 2, 4, 9
 WINDOWS_AT_ONCE = 1 << 16
 FILTER_BITS = 22
+SHORT_FILTER_BITS = 16
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -88,6 +95,26 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def _inside_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a letter or digit stands on both sides of each place between two bytes.
+
+    Scripts of three bytes a character, many of them written without spaces, count as signs.
+    """
+    two_bytes = (data >= 0xC2) & (data < 0xE0)
+    letters = ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57)) | two_bytes
+    letters[1:] |= two_bytes[:-1]
+    inside = np.zeros(len(data) + 1, bool)
+    inside[1:-1] = letters[1:] & letters[:-1]
+    inside[offsets] = False
+    return inside
+
+
+def _hash_sums(data: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * powers(BYTE_BASE, len(data)), out=sums[1:])
+    return sums
+
+
 class ItemIndex:
     """The embedded windows of a block of benchmark items, by size."""
 
@@ -95,9 +122,15 @@ class ItemIndex:
         self.ids = [item_id for item_id, _ in items]
         self.texts = [_FOLD[np.frombuffer(text.strip().encode(), np.uint8)] for _, text in items]
         found: dict[int, list[tuple[int, int]]] = {}
+        self.short: dict[int, dict[bytes, list[int]]] = {}
         for number, data in enumerate(self.texts):
             starts, _ = word_starts(data, np.array([0, len(data)]))
-            if len(data) < MIN_ITEM_BYTES:
+            if 0 < len(data) < SHORT_ITEM_BYTES:
+                self.short.setdefault(len(data), {}).setdefault(data.tobytes(), []).append(number)
+                if len(data) >= MIN_ITEM_BYTES:
+                    fits = starts[starts + SHORT_WINDOW_BYTES <= len(data)]
+                    found.setdefault(SHORT_WINDOW_BYTES, []).extend((number, int(s)) for s in fits)
+            if len(data) < SHORT_ITEM_BYTES:
                 continue
             for window in WINDOW_BYTES:
                 fits = starts[starts + window <= len(data)]
@@ -106,6 +139,8 @@ class ItemIndex:
                 found.setdefault(window, []).extend((number, int(s)) for s in fits)
         self.sizes = {}
         for window, windows in found.items():
+            if not windows:
+                continue
             padded = [np.concatenate([self.texts[n][s:], np.zeros(2 * window, np.uint8)]) for n, s in windows]
             begins = np.cumsum([0, *map(len, padded)])[:-1]
             keys = embed(np.concatenate(padded), begins, window)
@@ -124,22 +159,42 @@ class ItemIndex:
         starts, first_word = word_starts(data, offsets)
         counts = np.diff(first_word)
         position = np.arange(len(starts)) - np.repeat(first_word[:-1], counts)
-        starts = starts[position % WORD_STRIDE == 0]
+        strided = starts[position % WORD_STRIDE == 0]
         tried: dict[tuple[int, int, int], int] = {}
         for window, (table, bits) in self.sizes.items():
-            for first in range(0, len(starts), WINDOWS_AT_ONCE):
-                some = starts[first:first + WINDOWS_AT_ONCE]
+            begins = starts if window == SHORT_WINDOW_BYTES else strided
+            for first in range(0, len(begins), WINDOWS_AT_ONCE):
+                some = begins[first:first + WINDOWS_AT_ONCE]
                 for sample, row in enumerate(embed(folded, some, window)):
                     for hit in np.flatnonzero(bits[sample, row >> np.uint32(32 - FILTER_BITS)]).tolist():
                         for number, shift in table.get((sample, int(row[hit])), ()):
                             self._compare(folded, offsets, int(some[hit]), shift, number, tried)
-        best: dict[tuple[int, int], int] = {}
+        best = dict.fromkeys(self._short_copies(folded[:len(data)], offsets), 0)
         for (row, number, _), edits in tried.items():
             if edits <= max_edit_share * len(self.texts[number]):
                 best[row, number] = min(edits, best.get((row, number), edits))
         for (row, number), edits in best.items():
             yield row, self.ids[number], edits
 
+    def _short_copies(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Row and number of every short item that stands in a text without edits."""
+        if not self.short or not len(data):
+            return
+        inside = _inside_words(data, offsets)
+        starts = np.flatnonzero(~inside[:-1] & (data & 0xC0 != 0x80))
+        sums, back = _hash_sums(data), powers(inverse(BYTE_BASE), len(data))[starts]
+        high = np.uint64(64 - SHORT_FILTER_BITS)
+        for length, items in self.short.items():
+            wanted = np.zeros(1 << SHORT_FILTER_BITS, bool)
+            wanted[[int(mix(_hash_sums(np.frombuffer(item, np.uint8))[-1:])[0] >> high) for item in items]] = True
+            n = int(np.searchsorted(starts, len(data) - length, "right"))
+            hashes = mix((sums[starts[:n] + length] - sums[starts[:n]]) * back[:n])
+            for at in starts[:n][wanted[hashes >> high]].tolist():
+                numbers = items.get(data[at:at + length].tobytes(), ())
+                row = int(np.searchsorted(offsets, at, "right")) - 1
+                if at + length <= offsets[row + 1] and not (length < MIN_ITEM_BYTES and inside[at + length]):
+                    yield from ((row, number) for number in numbers)
+
     def _compare(self, data: np.ndarray, offsets: np.ndarray, at: int, shift: int, number: int,
                  tried: dict) -> None:
         """Compare an item with the text around the window at ``at``, once for each stretch."""
@@ -159,8 +214,9 @@ def benchmark_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFr
 
     A passage counts when at most ``max_edit_share`` of the item's bytes must be edited to
     get it; case and the kind of white space don't matter. Items of fewer than
-    ``MIN_ITEM_BYTES`` bytes are too short to tell a leak from chance and are skipped, as
-    are missing texts. Repeated rows repeat their results; other columns are not read.
+    ``MIN_ITEM_BYTES`` bytes count only as whole words and without edits; an item of a common
+    word or two is thus found in many documents. Blank and missing texts are skipped.
+    Repeated rows repeat their results; other columns are not read.
     """
     columns = "doc_id bigint, text_hash bigint, item_id bigint, edits int"
     path = run_folder(spark, "benchmark_leaks")

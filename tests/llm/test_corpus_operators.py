@@ -191,6 +191,22 @@ def test_edited_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 5, 0), (2, 5, 2)]
 
 
+def test_copies_of_short_benchmark_items_are_found(spark):
+    # Questions and documents are made up for this test.
+    rng = random.Random(50)
+    items = [(i, " ".join(rng.choice(WORDS) + str(rng.randrange(1000)) for _ in range(2 + i % 8)) + "?")
+             for i in range(200)]
+    docs = [(i, f'{prose(i, 20 + i % 7)} {"(" * (i % 2)}{item.upper() if i % 3 else item}{")" * (i % 2)} {prose(i, 9)}')
+            for i, item in items]
+    docs += [(900, "iceboxes and a nice box"), (901, "An Ice Box, too"), (902, "\u6f6e\u6c50\u8868\u5728\u8fd9\u91cc")]
+    items += [(900, "ice box"), (901, "\u8868"), (902, " ")]
+    found = benchmark_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string")).where("edits = 0").collect()
+    pairs = {(r.doc_id, r.item_id) for r in found}
+    assert {(i, i) for i in range(200)} <= pairs
+    assert {p for p in pairs if p[1] >= 900} == {(901, 900), (902, 901)}
+
+
 @given(st.binary(min_size=1, max_size=8), st.binary(max_size=12))
 def test_edit_distance_within_a_text(item, text):
     row = [0] * (len(text) + 1)
