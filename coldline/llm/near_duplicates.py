@@ -160,6 +160,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     take part; a group of only such rows has no component id and is kept whole. Other
     columns are not read.
     """
+    return _grouped(spark, documents).drop("root")
+
+
+def _grouped(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The rows of :func:`near_duplicates` with the ``root`` of their group, if they have words."""
     texts = documents.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text"))
     rows = materialize(spark, texts.mapInArrow(
         _summarise, "doc_id bigint, text_hash bigint, n_shingles bigint, set_a bigint, set_b bigint, "
@@ -207,19 +212,41 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     roots = nodes.select(F.col("node").alias("root"), F.col("first_id").alias("component_id"))
     classes = (nodes.select("node", "set_a", "set_b").join(groups, "node", "left")
                .withColumn("root", F.coalesce("root", "node")).join(roots, "root")
-               .select("set_a", "set_b", F.lit(True).alias("grouped"), "component_id"))
-    component = F.when(F.col("grouped") & (F.col("n_shingles") > 0), F.col("component_id")).otherwise(F.col("doc_id"))
+               .select("set_a", "set_b", F.lit(True).alias("grouped"), "root", "component_id"))
+    grouped = F.col("grouped") & (F.col("n_shingles") > 0)
+    component = F.when(grouped, F.col("component_id")).otherwise(F.col("doc_id"))
     return (rows.join(classes, ["set_a", "set_b"], "left")
-            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
+            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
+                    F.when(grouped, F.col("root")).alias("root"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents that stay when one of each group of near-duplicates is kept, all columns."""
-    gone = near_duplicates(spark, documents).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(whole_text()) == F.col("_hash"))
-    return documents.join(gone, same, "left_anti")
+    """The documents that stay when one of each group of near-duplicates is kept, all columns.
+
+    Where several rows of a group have its smallest id, or all lack one, the smallest hash of
+    a text decides, and one of equal rows stays. Texts without words are all kept.
+    """
+    found = materialize(spark, _grouped(spark, documents).select("doc_id", "text_hash", "root", "kept"),
+                        "near_duplicate_groups")
+    first = found.where("kept and root is not null")
+    ties = first.groupBy("root").agg(F.count("*").alias("n"), F.min("text_hash").alias("stays")).where("n > 1")
+    tied = materialize(spark, first.join(ties, "root").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+        (F.col("text_hash") == F.col("stays")).alias("stays")).distinct(), "near_duplicate_ties")
+    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+
+    def same(rows: DataFrame) -> Column:
+        return documents["doc_id"].eqNullSafe(rows["_id"]) & (F.xxhash64(whole_text()) == rows["_hash"])
+
+    gone = gone.unionByName(tied.drop("stays"))
+    rest = documents.join(gone, same(gone), "left_anti")
+    if tied.isEmpty():
+        return rest
+    stays = tied.where("stays")
+    one = (documents.join(stays, same(stays), "left_semi").withColumn("_hash", F.xxhash64(whole_text()))
+           .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
+    return rest.unionByName(one)
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from coldline.llm.benchmark_leaks import benchmark_leaks, edit_distance_within
 from coldline.llm.chat_format import ChatTemplate, chat_digests, format_conversations
 from coldline.llm.components import connected_components
 from coldline.llm.language_id import identify_languages
-from coldline.llm.near_duplicates import near_duplicates
+from coldline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from coldline.llm.quality_rules import quality_rules
 from coldline.llm.repeated_lines import repeated_lines
 from coldline.llm.repeated_passages import check_cover, repeated_passages
@@ -81,6 +81,16 @@ def test_near_duplicates(spark, documents):
     assert found[3][1:] == (3, True)
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = prose(60, 80), prose(61, 80), prose(62, 80)
+    rows = [(1, one), (1, one), (2, one), (None, two), (None, two), (None, two + " end"), (3, three),
+            (3, three + " end"), (4, prose(63, 80)), (None, prose(64, 80)), (5, "")]
+    frame = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], COLUMNS)
+    kept = without_near_duplicates(spark, frame).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "3", "4", "5", "None", "None"]
+    assert len({r.text for r in kept}) == 6 and kept[0].asDict().keys() == set(frame.columns)
+
+
 def edited_copies(n):
     """Copies of one text with up to seven words replaced, added or left out, some copied again."""
     rng, texts = random.Random(7), [prose(20, 160)]
