@@ -44,7 +44,7 @@ def acceptable(rule: Rule, cell: Column, as_of: datetime | str | None) -> Column
             limit = rule.get("as_of", as_of)
             if limit is None:
                 raise ValueError("not_future needs as_of")
-            return cell.isNull() | (cell <= ts_lit(limit))
+            return ~F.coalesce(cell.try_cast("timestamp") > ts_lit(limit), F.lit(False))
     return None
 
 

@@ -89,40 +89,42 @@ def term_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("each") * F.col("n")).alias("hits")))
 
 
-def density_level(density: Column) -> Column:
-    """The power of two at or below a density, as its exponent."""
-    return F.floor(F.log2(density)).cast("int")
+# Postings this thin or thinner share one level; bodies have fewer than 2**31 characters.
+LOWEST_LEVEL = -40
+
+
+def weight_level(weight: Column) -> Column:
+    """The power of two at or below a positive weight, as its exponent."""
+    return F.greatest(F.lit(LOWEST_LEVEL), F.floor(F.log2(weight)).cast("int"))
 
 
 def contenders(wanted: DataFrame, postings: DataFrame, top_k: int) -> DataFrame:
     """(query, path) pairs that may reach the ``top_k`` best; all others are proven not to.
 
-    If a term alone gives ``top_k`` documents a score of ``s``, no document below ``s`` gets
-    in. One that reaches ``s`` with m terms has ``s / m`` from at least one of them. Postings
-    are looked up by term and density level, so those too thin are never paired.
+    A document's score for a query is the sum over terms of ``times`` (from ``wanted``) and
+    ``weight`` (from ``postings``), both positive. If a term alone gives ``top_k`` documents a
+    score of ``s``, no document below ``s`` gets in. One that reaches ``s`` with m terms has
+    ``s / m`` from at least one of them. Postings are looked up by term and weight level, so
+    those too light are never paired.
     """
-    density = F.col("hits") / F.col("chars")
-    best = (postings.select("term", density.alias("density"))
-            .withColumn("place", F.row_number().over(Window.partitionBy("term").orderBy(F.desc("density"))))
+    weight = F.col("weight")
+    best = (postings.select("term", "weight")
+            .withColumn("place", F.row_number().over(Window.partitionBy("term").orderBy(F.desc("weight"))))
             .where(F.col("place") <= top_k).groupBy("term")
-            .agg(F.max("density").alias("top"), F.min(F.when(F.col("place") == top_k, F.col("density"))).alias("kth")))
+            .agg(F.max("weight").alias("top"), F.min(F.when(F.col("place") == top_k, weight)).alias("kth")))
     found = wanted.join(best, "term")
     enough = found.groupBy("query").agg(
         (F.max(F.coalesce("kth", F.lit(0.0)) * F.col("times")) / F.count("*")).alias("enough"))
     # One level is allowed for rounding.
     lowest = F.greatest(F.lit(LOWEST_LEVEL), F.coalesce(
-        density_level(F.nullif(F.col("enough"), F.lit(0.0)) / F.col("times")) - 1, F.lit(LOWEST_LEVEL)))
-    highest = density_level(F.col("top"))
+        weight_level(F.nullif(F.col("enough"), F.lit(0.0)) / F.col("times")) - 1, F.lit(LOWEST_LEVEL)))
+    highest = weight_level(F.col("top"))
     return (found.join(enough, "query")
             .select("query", "term", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))).alias("level"))
-            .join(postings.select("term", "path", density_level(density).alias("level")), ["term", "level"])
+            .join(postings.select("term", "path", weight_level(weight).alias("level")), ["term", "level"])
             .select("query", "path").distinct())
 
 
-# Bodies have fewer than 2**31 characters, so no density lies below this level.
-LOWEST_LEVEL = -31
-
-
 def sop_naive_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K) -> DataFrame:
     """Top documents per question by term-hit density (hits per body character).
 
@@ -135,7 +137,8 @@ def sop_naive_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K)
               .groupBy("query", "term").agg(F.count(F.lit(1)).alias("times")))
     postings = materialize(docs.sparkSession, term_postings(
         indexed_documents(docs).select("path", "body"), wanted), "procedure_postings")
-    scored = (contenders(wanted, postings, top_k).join(wanted, "query").join(postings, ["term", "path"])
+    densities = postings.select("term", "path", (F.col("hits") / F.col("chars")).alias("weight"))
+    scored = (contenders(wanted, densities, top_k).join(wanted, "query").join(postings, ["term", "path"])
               .groupBy("query", "path", "chars").agg(F.sum(F.col("hits") * F.col("times")).alias("_hits"))
               .withColumn("_score", F.col("_hits") / F.col("chars")))
     w = Window.partitionBy("query").orderBy(F.col("_score").desc(), F.col("path"))
@@ -265,23 +268,31 @@ def _normalised(weights: DataFrame, key: str) -> DataFrame:
 
 def sop_tfidf_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K,
                      max_df: float = 1.0) -> DataFrame:
-    """Top documents per question by TF-IDF cosine similarity, through an inverted index."""
+    """Top documents per question by TF-IDF cosine similarity.
+
+    Questions of the same text are answered once, and only with documents that may be among
+    their best (see :func:`contenders`). The weights of the documents are written to the
+    shared folder, as several steps read them. Only documents count in the idf, not questions.
+    """
+    spark = docs.sparkSession
     indexed = indexed_documents(docs).select("path", "body")
     doc_tf = _with_terms(indexed, "path", "body")
-    n = indexed.agg(F.count(F.lit(1)).alias("n")).scalar()
+    n = indexed.count()
     vocab = (doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
              .where(F.col("df") <= F.lit(max_df) * n)
-             .select("term", (F.log((1 + n) / (1 + F.col("df"))) + 1).alias("idf")))
-    doc_w = _normalised(doc_tf.join(vocab, "term")
-                        .select("path", "term", (F.col("tf") * F.col("idf")).alias("w")), "path")
-    qs = questions.where(F.col("question").isNotNull() & (strip_ws(F.col("question")) != ""))
-    q_w = _normalised(_with_terms(qs, "question_id", "question").join(vocab, "term")
-                      .select("question_id", "term", (F.col("tf") * F.col("idf")).alias("w")),
-                      "question_id")
-    scored = (q_w.withColumnRenamed("w", "_qw").join(doc_w, "term")
-              .groupBy("question_id", "path").agg(F.sum(F.col("_qw") * F.col("w")).alias("_s")))
-    w = Window.partitionBy("question_id").orderBy(F.col("_s").desc(), F.col("path"))
-    return (scored.where(F.col("_s") > 0)
-            .withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= top_k)
+             .select("term", (F.log((1 + F.lit(n)) / (1 + F.col("df"))) + 1).alias("idf")))
+    postings = materialize(spark, _normalised(doc_tf.join(vocab, "term").select(
+        "path", "term", (F.col("tf") * F.col("idf")).alias("w")), "path").withColumnRenamed("w", "weight"),
+        "procedure_weights")
+    asked = (questions.where(F.col("question").isNotNull() & (strip_ws(F.col("question")) != ""))
+             .select("question_id", F.lower("question").alias("text")))
+    queries = asked.groupBy("text").agg(F.min("question_id").alias("query"))
+    wanted = materialize(spark, _normalised(_with_terms(queries, "query", "text").join(vocab, "term").select(
+        "query", "term", (F.col("tf") * F.col("idf")).alias("w")), "query").withColumnRenamed("w", "times"),
+        "question_weights")
+    scored = (contenders(wanted, postings, top_k).join(wanted, "query").join(postings, ["term", "path"])
+              .groupBy("query", "path").agg(F.sum(F.col("times") * F.col("weight")).alias("_s")))
+    w = Window.partitionBy("query").orderBy(F.col("_s").desc(), F.col("path"))
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_k)
+    return (asked.join(queries, "text").join(ranked, "query")
             .select("question_id", "rank", "path", F.round("_s", 4).alias("score")))

@@ -1,9 +1,8 @@
 """Service golden signals from the request log: traffic, errors, latency.
 
 Dashboard polls ('/metrics') are excluded from the service view; a request
-logged twice counts once. Percentiles are exact, linearly interpolated
-(``percentile``), except in the daily report, which uses the mergeable
-``percentile_approx`` sketch so that a route's state stays bounded.
+logged twice counts once. Percentiles are exact and linearly interpolated, except
+in the daily report, which uses the mergeable ``percentile_approx`` sketch.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coldline.functions.numbers import count_if
 from coldline.functions.times import to_utc, ts_lit, utc_date
+from coldline.operators.percentiles import exact_percentiles
 
 DASHBOARD_ROUTE = "/metrics"
 ERROR_STATUS = 500
@@ -32,27 +32,23 @@ def in_window(requests: DataFrame, as_of: datetime | str, window_seconds: int) -
     return requests.where((F.col("ts") >= F.lit(start)) & (F.col("ts") <= ts_lit(as_of)))
 
 
-def signal_aggregates(window_seconds: int, quantiles: tuple[float, ...] = (0.5, 0.95, 0.99)
-                      ) -> list[Column]:
-    """Count, rate, errors, error rate and exact percentiles of one group."""
-    total = F.count(F.lit(1))
-    errors = count_if(F.col("status_code") >= ERROR_STATUS)
-    pcts = F.percentile(F.col("duration_ms"), list(quantiles))
-    out = [total.alias("total_requests"),
-           F.round(total / F.lit(float(window_seconds)), 4).alias("rps"),
-           errors.alias("error_count"),
-           F.coalesce(F.round(F.try_divide(errors, total), 4), F.lit(0.0)).alias("error_rate")]
-    for i, q in enumerate(quantiles):
-        name = f"p{int(round(q * 100))}"
-        out.append(F.coalesce(F.round(pcts[i], 2), F.lit(0.0)).alias(name))
-    return out
+def error_signals() -> list[Column]:
+    """Requests, errors and error rate of one group."""
+    total, errors = F.count(F.lit(1)), count_if(F.col("status_code") >= ERROR_STATUS)
+    return [total.alias("total_requests"), errors.alias("error_count"),
+            F.coalesce(F.round(F.try_divide(errors, total), 4), F.lit(0.0)).alias("error_rate")]
 
 
 def golden_signals(requests: DataFrame, as_of: datetime | str,
                    window_seconds: int = 600) -> DataFrame:
     """One row of traffic, errors and latency over the window ending at as_of."""
     rows = in_window(service_requests(requests), as_of, window_seconds).distinct()
-    return rows.agg(*signal_aggregates(window_seconds))
+    latency = exact_percentiles(rows, [], "duration_ms", [0.5, 0.95, 0.99])
+    return (rows.agg(*error_signals()).join(latency, how="left")
+            .select("total_requests", F.round(F.col("total_requests") / float(window_seconds), 4).alias("rps"),
+                    "error_count", "error_rate",
+                    *[F.coalesce(F.round(F.col("percentiles")[i], 2), F.lit(0.0)).alias(name)
+                      for i, name in enumerate(("p50", "p95", "p99"))]))
 
 
 GOLDEN_SIGNALS_SQL = """
@@ -73,14 +69,10 @@ def golden_signals_by_route(requests: DataFrame, as_of: datetime | str,
                             window_seconds: int = 600) -> DataFrame:
     """Per-route count, errors, error rate, median and 95th percentile latency."""
     rows = in_window(service_requests(requests), as_of, window_seconds).distinct()
-    total = F.count(F.lit(1))
-    errors = count_if(F.col("status_code") >= ERROR_STATUS)
-    p = F.percentile(F.col("duration_ms"), [0.5, 0.95])
-    return (rows.groupBy("route")
-            .agg(total.alias("count"), errors.alias("error_count"),
-                 F.round(errors / total, 4).alias("error_rate"), p.alias("_p"))
-            .select("route", "count", "error_count", "error_rate",
-                    F.round(F.col("_p")[0], 2).alias("p50"), F.round(F.col("_p")[1], 2).alias("p95")))
+    latency = exact_percentiles(rows, ["route"], "duration_ms", [0.5, 0.95])
+    return (rows.groupBy("route").agg(*error_signals()).join(latency, "route")
+            .select("route", F.col("total_requests").alias("count"), "error_count", "error_rate",
+                    F.round(F.col("percentiles")[0], 2).alias("p50"), F.round(F.col("percentiles")[1], 2).alias("p95")))
 
 
 GOLDEN_SIGNALS_BY_ROUTE_SQL = """

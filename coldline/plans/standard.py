@@ -349,8 +349,7 @@ def golden_signals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     streams.run_available(streams.start_golden_signals(
         spark, source, f["store"], f["table"], f["checkpoint"], available_now=True,
         **options))
-    return streams.read_output(spark, f["table"], "window_start timestamp, window_end timestamp, total_requests long, rps double, "
-                               "error_count long, error_rate double, p50 double, p95 double, p99 double")
+    return streams.read_golden_signals(spark, f["table"])
 
 
 def reading_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ All three read their source as a file stream with a declared schema and keep
 progress in a checkpoint. Each micro-batch is written by ``foreachBatch`` in
 a way that is safe to repeat: Spark re-runs the last batch after a restart,
 so a batch either anti-joins against what is already stored (readings,
-alerts) or recomputes and overwrites exactly the partitions it touched
-(golden signals). State therefore never grows with the history, unlike an
+alerts) or overwrites partitions of its own number (golden signals). State therefore never grows with the history, unlike an
 unbounded ``dropDuplicates`` or an aggregation whose watermark would have to
 exceed the longest delay to keep late rows.
 """
@@ -20,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coldline.functions.times import trunc_div, utc_date
-from coldline.operators.signals import DASHBOARD_ROUTE, signal_aggregates
+from coldline.functions.numbers import count_if
+from coldline.functions.times import floor_div, trunc_div, utc_date
+from coldline.operators.signals import DASHBOARD_ROUTE, ERROR_STATUS
 from coldline.operators.temperature import clean_readings, limits, out_of_limits, severity
 from coldline.sources.schemas import REQUEST_LOG, TEMPERATURE_LOGS
 
 PARTITION = "part_date"
-SIGNAL_WINDOW, SIGNAL_SLIDE = "10 minutes", "1 minute"
-SIGNAL_WINDOW_SECONDS = 600
+#: Length of a golden-signals window; one starts every minute.
+SIGNAL_MINUTES = 10
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -66,8 +66,8 @@ def _append_new(spark: SparkSession, rows: DataFrame, table: str) -> None:
         days = _days(rows)
         if not days:
             return
-        stored = (spark.read.parquet(table).where(F.col(PARTITION).isin(days))
-                  .select(PARTITION, "id"))
+        stored = (spark.read.schema(f"id long, {PARTITION} date").parquet(table)
+                  .where(F.col(PARTITION).isin(days)))
         rows = rows.join(stored, [PARTITION, "id"], "left_anti")
     _rebalanced(rows).write.mode("append").partitionBy(PARTITION).parquet(table)
 
@@ -127,47 +127,87 @@ def start_golden_signals(spark: SparkSession, source: str, store: str, table: st
                          **source_options: str) -> StreamingQuery:
     """Golden signals over sliding ten-minute windows, every minute, late rows included.
 
-    Each batch appends its service requests to a day-partitioned request
-    store, then recomputes every window that starts on a day the batch
-    touched and overwrites just those days of the output (dynamic partition
-    overwrite). Repeating a batch reproduces the same partitions.
+    ``store`` keeps panes: per minute, how many new requests took how long. Each batch adds
+    its own panes there, then merges the panes of the windows it touches, ten for each, and
+    writes those windows anew to ``table``; other windows are neither read nor written.
+    :func:`read_golden_signals` takes the latest row of each window. All that a batch writes
+    lies in partitions of its own number, so that repeating it after a stop replaces them.
     """
     stream = spark.readStream.schema(REQUEST_LOG).options(**source_options).parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        minute = floor_div(F.unix_micros("ts"), 60_000_000)
         rows = (batch.where(F.col("route") != DASHBOARD_ROUTE)
-                .withColumn(PARTITION, utc_date(F.col("ts"))))
-        touched = rows.select(F.explode(F.array(
-            utc_date(F.col("ts")),
-            utc_date(F.col("ts") - F.expr(f"INTERVAL {SIGNAL_WINDOW}")))).alias(PARTITION))
-        days = _days(touched)
+                .select("request_id", minute.alias("minute"), "duration_ms",
+                        (F.col("status_code") >= ERROR_STATUS).alias("error"),
+                        utc_date(F.col("ts")).alias(PARTITION)).distinct())
+        days = _days(rows)
         if not days:
             return
-        _rebalanced(rows).write.mode("append").partitionBy(PARTITION).parquet(store)
-        needed = sorted(set(days) | {d + timedelta(days=1) for d in days})
-        window = F.window("ts", SIGNAL_WINDOW, SIGNAL_SLIDE)
-        result = (session.read.parquet(store).where(F.col(PARTITION).isin(needed))
-                  .distinct()
-                  .groupBy(window.alias("w"))
-                  .agg(*signal_aggregates(SIGNAL_WINDOW_SECONDS))
-                  .withColumn(PARTITION, utc_date(F.col("w.start")))
-                  .where(F.col(PARTITION).isin(days))
-                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "total_requests", "rps", "error_count", "error_rate", "p50", "p95",
-                          "p99", PARTITION))
-        (_rebalanced(result).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(table))
+        seen = _earlier(session, os.path.join(store, "requests"), SEEN_REQUESTS, days, batch_id)
+        new = rows.join(seen.select(PARTITION, "request_id"), [PARTITION, "request_id"], "left_anti")
+        _write_batch(new, os.path.join(store, "requests"), batch_id)
+        new = session.read.schema(SEEN_REQUESTS).parquet(os.path.join(store, "requests")).where(
+            F.col(PARTITION).isin(days) & (F.col("batch") == batch_id))
+        _write_batch(new.groupBy(PARTITION, "minute", "duration_ms").agg(
+            F.count(F.lit(1)).alias("requests"), count_if(F.col("error")).alias("errors")),
+            os.path.join(store, "panes"), batch_id)
+
+        windows = F.explode(F.sequence(F.col("minute") - SIGNAL_MINUTES + 1, F.col("minute"))).alias("window")
+        touched = new.select("minute").distinct().select(windows).distinct()
+        near = sorted({d + timedelta(days=k) for d in days for k in (-1, 0, 1)})
+        panes = _earlier(session, os.path.join(store, "panes"), PANES, near, batch_id + 1)
+        latency = F.percentile("duration_ms", [0.5, 0.95, 0.99], F.col("requests"))
+        total, errors = F.sum("requests"), F.sum("errors")
+        result = (panes.select("duration_ms", "requests", "errors", windows).join(touched, "window")
+                  .groupBy("window").agg(total.alias("total_requests"), errors.alias("error_count"),
+                                         F.round(errors / total, 4).alias("error_rate"), latency.alias("_p"))
+                  .select(F.timestamp_seconds(F.col("window") * 60).alias("window_start"),
+                          F.timestamp_seconds((F.col("window") + SIGNAL_MINUTES) * 60).alias("window_end"),
+                          "total_requests", F.round(F.col("total_requests") / (60.0 * SIGNAL_MINUTES), 4).alias("rps"),
+                          "error_count", "error_rate",
+                          *[F.round(F.col("_p")[i], 2).alias(name) for i, name in enumerate(("p50", "p95", "p99"))]))
+        _write_batch(result.withColumn(PARTITION, utc_date(F.col("window_start"))), table, batch_id)
 
     return _start(stream, handle, checkpoint, available_now, processing_time)
 
 
+SIGNALS = ("window_start timestamp, window_end timestamp, total_requests long, rps double, error_count long, "
+           "error_rate double, p50 double, p95 double, p99 double")
+SEEN_REQUESTS = f"request_id long, minute long, duration_ms double, error boolean, {PARTITION} date, batch long"
+PANES = f"minute long, duration_ms double, requests long, errors long, {PARTITION} date, batch long"
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one batch by day; what an interrupted run of the same batch wrote is replaced."""
+    (_rebalanced(rows.withColumn("batch", F.lit(batch_id).cast("long"))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION, "batch").parquet(path))
+
+
+def _earlier(spark: SparkSession, path: str, columns: str, days: list, batch_id: int) -> DataFrame:
+    """What batches before this number wrote for the given days."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(path).where(F.col(PARTITION).isin(days) & (F.col("batch") < batch_id))
+
+
+def read_golden_signals(spark: SparkSession, table: str) -> DataFrame:
+    """The latest result of every window."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], SIGNALS)
+    columns = spark.createDataFrame([], SIGNALS).columns
+    latest = F.max_by(F.struct(*columns[1:]), "batch").alias("latest")
+    return (spark.read.schema(f"{SIGNALS}, {PARTITION} date, batch long").parquet(table)
+            .groupBy("window_start").agg(latest).select("window_start", "latest.*"))
+
+
 def read_output(spark: SparkSession, table: str, columns: str) -> DataFrame:
     """What a stream wrote; ``columns`` (names and types) also serves a table without rows yet."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], columns)
     empty = spark.createDataFrame([], columns)
-    return spark.read.parquet(table).select(*empty.columns)
+    if not path_exists(spark, table):
+        return empty
+    return spark.read.schema(f"{columns}, {PARTITION} date").parquet(table).select(*empty.columns)
 
 
 def run_available(query: StreamingQuery) -> None:

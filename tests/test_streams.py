@@ -70,9 +70,7 @@ def test_golden_signals_stream_includes_late_rows(spark, scratch):
             recursiveFileLookup="true"))
         if not os.path.exists(os.path.join(src, "part2")):
             _write(requests(spark, late + rows[10:15]), src, "part2")
-    got = sorted((tuple(_norm(v, 9) for v in r) for r in streams.read_output(spark, f["table"], (
-        "window_start timestamp, window_end timestamp, total_requests long, "
-        "rps double, error_count long, error_rate double, p50 double, p95 double, p99 double")).collect()), key=_key)
+    got = sorted((tuple(_norm(v, 9) for v in r) for r in streams.read_golden_signals(spark, f["table"]).collect()), key=_key)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW request_log AS SELECT * FROM read_parquet('{src}/*/*.parquet')")
@@ -81,6 +79,35 @@ def test_golden_signals_stream_includes_late_rows(spark, scratch):
     assert len(got) == len(want) and all(_close(w, g) for w, g in zip(want, got))
 
 
+def test_a_batch_rewrites_only_the_windows_it_touches(spark, scratch):
+    src = os.path.join(scratch, "requests")
+    at = [utc(2025, 5, 1, 8), utc(2025, 5, 1, 20), utc(2025, 5, 1, 8, 0, 30)]
+    rows = [dict(request_id=i, ts=t, route="/a", duration_ms=10.0 * i, status_code=200) for i, t in enumerate(at)]
+    f = streams.stream_folders(os.path.join(scratch, "signals"))
+    for number, part in enumerate((rows[:2], rows[2:] + rows[1:2])):  # the second delivery repeats a request
+        _write(requests(spark, part), src, f"part{number}")
+        streams.run_available(streams.start_golden_signals(
+            spark, src, f["store"], f["table"], f["checkpoint"], available_now=True, recursiveFileLookup="true"))
+    written = spark.read.parquet(f["table"]).groupBy("batch").count().collect()
+    assert {r.batch: r["count"] for r in written} == {0: 20, 1: 10}
+    final = {r.window_start: r.total_requests for r in streams.read_golden_signals(spark, f["table"]).collect()}
+    assert len(final) == 20 and sorted(final.values()) == [1] * 10 + [2] * 10
+
+
+def test_alerts_after_a_first_batch_without_any(spark, scratch):
+    src = os.path.join(scratch, "source")
+    limits = frame(spark, schemas.THRESHOLDS, [dict(location="Zone A", min_t=-1.0, max_t=1.0)])
+    a = streams.stream_folders(os.path.join(scratch, "alerts"))
+    found = []
+    for i, t in enumerate((0.0, 9.0, 0.5)):
+        _write(readings(spark, [dict(id=i, location="Zone A", temperature=t, recorded_at=utc(2025, 3, 1),
+                                     received_at=utc(2025, 3, 1))]), src, f"part{i}")
+        streams.run_available(streams.start_excursion_alerts(
+            spark, src, limits, a["table"], a["checkpoint"], available_now=True, recursiveFileLookup="true"))
+        found.append([r.id for r in streams.read_output(spark, a["table"], "id long").collect()])
+    assert found == [[], [1], [1]]
+
+
 def test_stream_source_of_a_folder_and_of_one_file(spark, scratch):
     folder = os.path.join(scratch, "readings.parquet")
     spark.range(3).write.parquet(folder)
