@@ -29,6 +29,16 @@ def normalise_code(c: Column) -> Column:
     return F.upper(strip_ws(c))
 
 
+def link_key(c: Column) -> Column:
+    """A code as links compare it; blank codes are NULL and never link."""
+    return F.nullif(normalise_code(c), F.lit(""))
+
+
+def link_key_sql(column: str) -> str:
+    """The same for reference SQL."""
+    return f"nullif(upper(regexp_replace({column}, '^\\s+|\\s+$', '', 'g')), '')"
+
+
 def decode_batch_code(code: Column) -> Column:
     """Struct of the fields encoded in a short trace code; NULL fields when invalid."""
     c = normalise_code(code)

@@ -257,16 +257,16 @@ def parse_timestamp_text(c: Column) -> Column:
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in TIMESTAMP_FORMATS + DATE_FORMATS])
 
 
-def with_headers(exports: DataFrame) -> DataFrame:
+def with_headers(exports: DataFrame, kind: Column | None = None) -> DataFrame:
     """Add to :func:`located_rows` the data kind, the headers, and what became of each.
 
-    ``names`` are the normalised headers and ``targets`` their canonical columns (empty if
+    The kind follows from the path unless a column for it is given. ``names`` are the normalised headers and ``targets`` their canonical columns (empty if
     none). ``dropped`` marks columns that have neither a header nor a value.
     """
     def has_value(i: Column) -> Column:
         return F.exists("data", lambda row: F.get(F.get(F.col("cells"), row), i) != "")
 
-    named = (located_rows(exports).withColumn("kind", _kind(F.col("path")))
+    named = (located_rows(exports).withColumn("kind", _kind(F.col("path")) if kind is None else kind)
             .withColumn("headers", F.get(F.col("cells"), F.coalesce("header_row", F.lit(0))))
             .withColumn("names", F.transform("headers", normalise_header))
             .withColumn("aliases", _alias_pairs(F.col("kind"))))

@@ -58,6 +58,23 @@ def sop_index(docs: DataFrame) -> DataFrame:
         F.octet_length("body").cast("long").alias("size_bytes"))
 
 
+def document_changes(earlier: DataFrame, docs: DataFrame) -> DataFrame:
+    """Procedures whose title or size differs between two scans of the folder.
+
+    File times are told but decide nothing. Only titles and sizes are shuffled, not texts.
+    """
+    def scan(df: DataFrame, prefix: str, modified_at: str) -> DataFrame:
+        body = F.col("body")
+        return indexed_documents(df).select(
+            "path", F.col("modified_at").alias(modified_at), title(F.col("path"), body).alias(f"{prefix}_title"),
+            F.octet_length(body).cast("long").alias(f"{prefix}_size_bytes"))
+
+    return (scan(docs, "new", "modified_at").join(scan(earlier, "old", "old_modified_at"), "path")
+            .where((F.col("old_title") != F.col("new_title")) | (F.col("old_size_bytes") != F.col("new_size_bytes")))
+            .select("path", "modified_at", "old_modified_at", "old_title", "new_title", "old_size_bytes",
+                    "new_size_bytes"))
+
+
 def query_terms(questions: DataFrame) -> DataFrame:
     """(question_id, terms): the terms of non-blank questions in query order."""
     terms = F.filter(F.regexp_extract_all(F.lower(F.col("question")), F.lit(TERM_PATTERN), 0),
@@ -188,6 +205,14 @@ SELECT path,
 FROM f
 """
 
+DOCUMENT_CHANGES_SQL = f"""
+SELECT n.path, m.modified_at, e.modified_at AS old_modified_at, o.title AS old_title, n.title AS new_title,
+       o.size_bytes AS old_size_bytes, n.size_bytes AS new_size_bytes
+FROM ({SOP_INDEX_SQL}) n JOIN ({SOP_INDEX_SQL.replace("FROM sop_documents", "FROM sop_documents_earlier")}) o ON o.path = n.path
+JOIN sop_documents m ON m.path = n.path JOIN sop_documents_earlier e ON e.path = n.path
+WHERE o.title <> n.title OR o.size_bytes <> n.size_bytes
+"""
+
 _INDEXED_DOCS_SQL = r"""
 d AS (SELECT path, body, lower(body) AS lb FROM sop_documents
       WHERE regexp_matches(lower(path), '\.(md|txt)$')

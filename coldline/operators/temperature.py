@@ -126,12 +126,15 @@ def excursions_by_threshold(logs: DataFrame, thresholds: DataFrame, as_of: datet
                     severity(t, lo, hi).alias("severity")))
 
 
-def excursions_flagged(logs: DataFrame, as_of: datetime | str, days: int = 7) -> DataFrame:
-    """Readings the logger flagged as excursions within the last ``days`` days."""
+def excursions_flagged(logs: DataFrame, as_of: datetime | str, days: int = 7, edge: str = "instant") -> DataFrame:
+    """Readings the logger flagged as excursions within the last ``days`` days.
+
+    ``edge`` says where the first of these days begins, see :func:`in_lookback`.
+    """
     return (clean_readings(logs.select("id", "location", "temperature", "recorded_at",
                                        "recorded_by", "is_excursion"))
             .where(F.col("is_excursion")
-                   & in_lookback(F.col("recorded_at"), as_of, days, "instant"))
+                   & in_lookback(F.col("recorded_at"), as_of, days, edge))
             .distinct()
             .select("id", "location", "temperature", "recorded_at", "recorded_by"))
 

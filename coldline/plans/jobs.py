@@ -1,8 +1,8 @@
 """Batch jobs that write their results: nightly reports, catalog refresh, exports.
 
 Jobs write under an output folder given by the caller (on a cluster, shared
-storage such as the folder named by ``spark.checkpoint.dir``). Only the nightly
-reports and the catalog tables replace earlier output, as those jobs are meant
+storage such as the folder named by ``spark.checkpoint.dir``). The nightly
+reports, the audit pack and the catalog tables replace earlier output, as those jobs are meant
 to; the other jobs refuse to write over an existing folder. Row counts are read
 back from what was written, so a job's report describes its output, not its
 plan.
@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldline.operators import allergens, production, quality, scores, temperature, timeseries
+from coldline.operators import allergens, linkage, production, quality, scores, shelf_life, temperature, timeseries
 from coldline.sources.tables import read_table, register_catalog_tables
 
 NIGHTLY_REPORTS = ["yield_analysis", "temperature_report", "shelf_life_risk", "daily_production"]
@@ -89,6 +89,35 @@ def audit_report(spark: SparkSession, logs: DataFrame, batches: DataFrame,
     return spark.read.schema(AUDIT_COLUMNS).json(path)
 
 
+def audit_pack(spark: SparkSession, tables_dir: str, as_of: datetime | str, out_dir: str) -> DataFrame:
+    """Write every section of the auditor's report for one moment; count the rows of each.
+
+    A later run replaces the sections, empty ones too.
+    """
+    batches, products, logs = (read_table(spark, tables_dir, t) for t in ("batches", "products", "temperature_logs"))
+    sections = {
+        "scores": scores.audit_summary(logs, batches, as_of),
+        "shelf_life": shelf_life.shelf_life_summary(batches, as_of),
+        "excursions": temperature.excursions_flagged(logs, as_of, 30, edge="midnight"),
+        "allergen_matrix": allergens.allergen_matrix(products),
+        "concessions": shelf_life.concession_batches(batches, products, as_of),
+        "recent_batches": production.recent_batches(batches, products, n=15),
+    }
+    for name, df in sections.items():
+        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    return _counts(spark, [(name, spark.read.schema(df.schema).parquet(os.path.join(out_dir, name)))
+                           for name, df in sections.items()], "section")
+
+
+def recall_notices(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the notices, the stock to quarantine and the requests that affect no batch; return the notices."""
+    found = linkage.recall(*[read_table(spark, tables_dir, t) for t in (
+        "trace_requests", "batches", "raw_materials", "customer_orders")])
+    for name in ("quarantine", "unmatched", "notices"):
+        getattr(found, name).write.parquet(os.path.join(out_dir, name))
+    return spark.read.schema(found.notices.schema).parquet(os.path.join(out_dir, "notices"))
+
+
 def validated_batches(spark: SparkSession, batches: DataFrame, out_dir: str) -> DataFrame:
     """Split batches into passing rows and a quarantine carrying their violations.
 
@@ -138,3 +167,12 @@ UNION ALL SELECT 'temp_anomalies', 'view', count(DISTINCT id) FROM temperature_l
 """.format(yield_analysis=production.YIELD_ANALYSIS_SQL,
            shelf_life_risk_all=production.SHELF_LIFE_RISK_ALL_SQL,
            daily_production=production.DAILY_PRODUCTION_SQL)
+
+AUDIT_PACK_SQL = """
+SELECT 'scores' AS section, count(*) AS rows FROM ({scores})
+UNION ALL SELECT 'shelf_life', count(*) FROM ({shelf_life})
+UNION ALL SELECT 'excursions', excursions_30d FROM ({scores})
+UNION ALL SELECT 'allergen_matrix', count(*) FROM ({allergen_matrix})
+UNION ALL SELECT 'concessions', count(*) FROM ({concessions})
+UNION ALL SELECT 'recent_batches', least(15, count(*)) FROM batches b JOIN products p ON p.id = b.product_id
+"""

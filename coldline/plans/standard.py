@@ -13,11 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from coldline.functions import codes
-from coldline.operators import (allergens, erp, production, quality, questions, retrieval,
+from coldline.operators import (allergens, erp, linkage, monitoring, production, quality, questions, retrieval,
                                 scores, shelf_life, signals, temperature, timeseries, trace)
-from coldline.plans import jobs
+from coldline.plans import anonymise, export_tables, jobs
 from coldline.session import run_folder, shared_folder
-from coldline.sources.tables import read_table, table_path
+from coldline.sources.tables import read_complete_table, read_table, table_path
 from coldline.streaming import streams
 
 REPORT_AS_OF = "2025-12-31T12:00:00+00:00"
@@ -412,3 +412,61 @@ def validate_allergens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sop_tfidf_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrieval.sop_tfidf_search(_t(spark, tables_dir, "sop_documents"),
                                       _t(spark, tables_dir, "questions"))
+
+
+# Monitoring, linkage and exchange
+
+def monitoring_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.monitoring_gaps(_t(spark, tables_dir, "temperature_logs"), _t(spark, tables_dir, "thresholds"),
+                                      REPORT_AS_OF)
+
+
+def rolling_service_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.rolling_service_level(_t(spark, tables_dir, "temperature_logs"))
+
+
+def reading_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.reading_drift(_t(spark, tables_dir, "temperature_logs"))
+
+
+def excursion_batch_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    thresholds = read_complete_table(spark, tables_dir, "thresholds")
+    events = timeseries.excursion_events(_t(spark, tables_dir, "temperature_logs"), thresholds)
+    return monitoring.excursion_batch_review(_t(spark, tables_dir, "batches"), _t(spark, tables_dir, "products"), events)
+
+
+def yield_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return production.yield_waterfall(_t(spark, tables_dir, "batches"))
+
+
+def linkage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linkage.linkage_audit(_t(spark, tables_dir, "batches"), _t(spark, tables_dir, "raw_materials"),
+                                 _t(spark, tables_dir, "customer_orders"))
+
+
+def raw_material_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linkage.raw_material_backfill(_t(spark, tables_dir, "batches"), _t(spark, tables_dir, "raw_materials"))
+
+
+def mass_balance_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linkage.mass_balance_by_supplier(_t(spark, tables_dir, "raw_materials"), _t(spark, tables_dir, "batches"))
+
+
+def document_titles_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retrieval.document_changes(_t(spark, tables_dir, "sop_documents_earlier"), _t(spark, tables_dir, "sop_documents"))
+
+
+def recall_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.recall_notices(spark, tables_dir, run_folder(spark, "recall"))
+
+
+def audit_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.audit_pack(spark, tables_dir, REPORT_AS_OF, os.path.join(shared_folder(spark), "audit_pack"))
+
+
+def anonymised_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anonymise.anonymised_export(spark, tables_dir, os.path.join(shared_folder(spark), "anonymised"))
+
+
+def erp_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_tables.load_exports(spark, _t(spark, tables_dir, "erp_exports"), run_folder(spark, "erp_tables"))

@@ -73,6 +73,10 @@ ERP_EXPORTS = _struct(("path", _S), ("modified_at", _TS), ("length", _L), ("cont
 
 QUESTIONS = _struct(("question_id", _L), ("asked_at", _TS), ("question", _S))
 
+TRACE_REQUESTS = _struct(
+    ("request_id", _L), ("requested_at", _TS), ("requested_by", _S), ("reason", _S), ("code", _S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "thresholds": THRESHOLDS,
@@ -83,6 +87,8 @@ TABLES: dict[str, T.StructType] = {
     "temperature_logs": TEMPERATURE_LOGS,
     "request_log": REQUEST_LOG,
     "sop_documents": SOP_DOCUMENTS,
+    "sop_documents_earlier": SOP_DOCUMENTS,
     "erp_exports": ERP_EXPORTS,
     "questions": QUESTIONS,
+    "trace_requests": TRACE_REQUESTS,
 }

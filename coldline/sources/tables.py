@@ -1,4 +1,4 @@
-"""Table sources: parquet folders with declared schemas, catalog tables, SQL.
+"""Table sources: parquet folders with declared schemas, catalog tables.
 
 A tables folder holds one ``<name>.parquet`` per table. Readers attach the
 declared schema, so Spark prunes columns and pushes filters into the parquet
@@ -8,10 +8,8 @@ scan, and no job pays for schema inference.
 from __future__ import annotations
 
 import os
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coldline.sources.schemas import TABLES
 
@@ -27,10 +25,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> None:
-    """Register tables of a folder as temporary views under their own names."""
-    for name in names or list(TABLES):
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+def read_complete_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but fails if the file lacks a declared column.
+
+    A declared column that a file lacks reads as NULL, which would silently switch off what
+    depends on it, such as temperature limits.
+    """
+    df = read_table(spark, tables_dir, name)
+    missing = set(df.columns) - set(spark.read.parquet(table_path(tables_dir, name)).columns)
+    if missing:
+        raise ValueError(f"table {name!r} lacks the columns {sorted(missing)}")
+    return df
 
 
 def register_catalog_tables(spark: SparkSession, tables_dir: str, database: str,
@@ -47,23 +52,3 @@ def register_catalog_tables(spark: SparkSession, tables_dir: str, database: str,
         else:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{table_path(tables_dir, name)}'")
             spark.catalog.refreshTable(qualified)
-
-
-def query(spark: SparkSession, sql: str, params: dict[str, Any] | None = None) -> DataFrame:
-    """Parameterised SQL over registered views (named ``:param`` markers)."""
-    return spark.sql(sql, args=params or {})
-
-
-def scalar(spark: SparkSession, sql: str, params: dict[str, Any] | None = None) -> DataFrame:
-    """A one-row, one-column result; the caller takes ``.first()`` at the edge.
-
-    An empty result yields one NULL cell rather than no row.
-    """
-    df = query(spark, sql, params)
-    first = df.columns[0]
-    return df.limit(1).agg(F.first(first).alias(first))
-
-
-def optional_columns(df: DataFrame, wanted: list[str]) -> DataFrame:
-    """Project the wanted columns that exist; missing ones come back as NULL."""
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in wanted])

@@ -10,7 +10,7 @@ import duckdb
 
 PROJECT_TABLES = ["products", "thresholds", "batches", "raw_materials", "concessions",
                   "customer_orders", "temperature_logs", "request_log", "sop_documents",
-                  "erp_exports", "questions"]
+                  "sop_documents_earlier", "erp_exports", "questions", "trace_requests"]
 
 
 def data_root() -> str:
