@@ -129,21 +129,19 @@ READING_DRIFT_SQL = """
 WITH u AS (SELECT DISTINCT ON (id) id, location, temperature,
                   CAST(date_trunc('month', recorded_at AT TIME ZONE 'UTC') AS DATE) AS month
            FROM temperature_logs WHERE temperature IS NOT NULL AND NOT isnan(temperature)),
-m AS (SELECT location, month, count(*) AS readings, lag(month) OVER w AS previous_month,
-             lag(count(*)) OVER w AS previous_readings
-      FROM u GROUP BY location, month WINDOW w AS (PARTITION BY location ORDER BY month)),
+c AS (SELECT location, month, count(*) AS readings FROM u GROUP BY location, month),
+m AS (SELECT *, lag(month) OVER w AS previous_month, lag(readings) OVER w AS previous_readings
+      FROM c WINDOW w AS (PARTITION BY location ORDER BY month)),
 v AS (SELECT m.location, m.month, u.temperature, count(*) FILTER (WHERE u.month = m.month) AS a,
              count(*) FILTER (WHERE u.month = m.previous_month) AS b
       FROM m JOIN u ON u.location = m.location AND u.month IN (m.month, m.previous_month)
       WHERE previous_month IS NOT NULL GROUP BY ALL),
 s AS (SELECT location, month, sum(a) OVER w AS a, sum(b) OVER w AS b
-      FROM v WINDOW w AS (PARTITION BY location, month ORDER BY temperature))
-SELECT m.location, m.month, previous_month, readings, previous_readings,
-       max(abs(a / readings - b / previous_readings)) AS distance,
-       max(abs(a / readings - b / previous_readings)) > 0.1
-         AND max(abs(a / readings - b / previous_readings)) > 1.36 * sqrt(1 / readings + 1 / previous_readings) AS drifted
-FROM m JOIN s ON s.location = m.location AND s.month = m.month
-GROUP BY ALL
+      FROM v WINDOW w AS (PARTITION BY location, month ORDER BY temperature)),
+d AS (SELECT m.location, m.month, previous_month, readings, previous_readings,
+             max(abs(a / readings - b / previous_readings)) AS distance
+      FROM m JOIN s ON s.location = m.location AND s.month = m.month GROUP BY ALL)
+SELECT *, distance > 0.1 AND distance > 1.36 * sqrt(1 / readings + 1 / previous_readings) AS drifted FROM d
 """
 
 

@@ -99,6 +99,36 @@ WHERE (location, recorded_at) IN (SELECT (location, max(recorded_at)) FROM u GRO
 """
 
 
+def limit_problems(logs: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Locations whose limits cannot be relied on, with what is wrong and how many readings it concerns.
+
+    Readings of a location without limits are judged by none of the excursion reports; one
+    with several rows of limits is judged by each of them.
+    """
+    seen = (logs.select("id", "location").distinct().groupBy("location").agg(F.count(F.lit(1)).alias("readings")))
+    unusable = F.coalesce(F.col("min_t") <= F.col("max_t"), F.lit(False)) == F.lit(False)
+    given = (thresholds.groupBy("location").agg(F.count(F.lit(1)).alias("rows"), F.bool_or(unusable).alias("unusable"))
+             .withColumnRenamed("location", "_at"))
+    problem = (F.when(F.col("rows").isNull(), "no limits").when(F.col("rows") > 1, "several limits")
+               .when(F.col("unusable"), "unusable limits").when(F.col("readings").isNull(), "no readings"))
+    return (seen.join(given, F.col("location").eqNullSafe(F.col("_at")), "full")
+            .select(F.coalesce("location", "_at").alias("location"), problem.alias("problem"),
+                    F.coalesce("readings", F.lit(0)).alias("readings"))
+            .where(F.col("problem").isNotNull()))
+
+
+LIMIT_PROBLEMS_SQL = """
+WITH s AS (SELECT location, count(DISTINCT id) AS readings FROM temperature_logs GROUP BY location),
+g AS (SELECT location, count(*) AS n, bool_or(NOT coalesce(min_t <= max_t, false)) AS unusable
+      FROM thresholds GROUP BY location),
+p AS (SELECT coalesce(s.location, g.location) AS location,
+             CASE WHEN n IS NULL THEN 'no limits' WHEN n > 1 THEN 'several limits' WHEN unusable THEN 'unusable limits'
+                  WHEN readings IS NULL THEN 'no readings' END AS problem, coalesce(readings, 0) AS readings
+      FROM s FULL JOIN g ON s.location IS NOT DISTINCT FROM g.location)
+SELECT * FROM p WHERE problem IS NOT NULL
+"""
+
+
 def reading_status(logs: DataFrame, thresholds: DataFrame) -> DataFrame:
     """OK or ALERT for each location's latest reading against its limits."""
     lo = F.coalesce(F.col("min_t"), F.lit(UNCONFIGURED_MIN))

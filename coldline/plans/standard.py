@@ -421,6 +421,10 @@ def monitoring_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       REPORT_AS_OF)
 
 
+def limit_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temperature.limit_problems(_t(spark, tables_dir, "temperature_logs"), _t(spark, tables_dir, "thresholds"))
+
+
 def rolling_service_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.rolling_service_level(_t(spark, tables_dir, "temperature_logs"))
 
