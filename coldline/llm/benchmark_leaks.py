@@ -248,7 +248,7 @@ def without_benchmark_leaks(spark: SparkSession, documents: DataFrame, benchmark
     """The documents in which no benchmark item was found, all columns."""
     leaks = benchmark_leaks(spark, documents, benchmark).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(whole_text()) == F.col("_hash"))
+    same = documents["doc_id"].eqNullSafe(leaks["_id"]) & (F.xxhash64(whole_text()) == leaks["_hash"])
     return documents.join(leaks, same, "left_anti")
 
 

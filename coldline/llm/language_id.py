@@ -8,7 +8,6 @@ margin causes; texts that fit several codewords about as well are marked ambiguo
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,7 +23,6 @@ SLICE_CHARS = 1 << 20
 SMOOTHING = 0.5
 FULL_EVIDENCE = 40  # trigrams from which on a margin counts in full
 AMBIGUOUS_BELOW = 0.6
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -40,6 +38,8 @@ def trigrams(text: str) -> Iterator[np.ndarray]:
 
 def codewords(n_languages: int) -> np.ndarray:
     """A row of -1 and 1 per language: all ways to part up to six, else random ones."""
+    if n_languages < 2:
+        return np.ones((n_languages, 0), np.int8)
     if n_languages <= 6:
         columns = [[(c >> k) & 1 for k in range(n_languages)] for c in range(1, 2 ** (n_languages - 1))]
         code = np.array(columns, np.int8).reshape(-1, n_languages).T
@@ -73,6 +73,8 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     counts = (labelled.select("text", "lang").where("text is not null and lang is not null")
               .mapInArrow(_count, "lang string, bucket int, n bigint")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    if counts.empty:
+        return [], np.zeros((BUCKETS, 0), np.float32)
     languages = sorted(counts["lang"].unique())
     table = np.full((len(languages), BUCKETS), SMOOTHING)
     table[[languages.index(x) for x in counts["lang"]], counts["bucket"]] += counts["n"]
@@ -95,7 +97,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
     for batch in batches:
         found, scores = [], []
         for text in batch.column("text").to_pylist():
-            if not text or not languages or not LETTER.search(text):
+            if not text or not languages or not any(map(str.isalpha, text)):
                 found.append(UNKNOWN)
                 scores.append(0.0)
                 continue
@@ -117,7 +119,7 @@ def identify_languages(spark: SparkSession, documents: DataFrame, labelled: Data
 
     Learns from ``labelled`` (``text``, ``lang``); rows without either teach nothing.
     Texts that are missing or hold no letter, and all texts if nothing could be
-    learned, get ``und`` and score 0. Of the documents only ``doc_id`` and ``text`` are read.
+    learned, get ``und`` and score 0. Repeated rows are judged alike, and teach again. Of the documents only ``doc_id`` and ``text`` are read.
     """
     model = spark.sparkContext.broadcast(learn_languages(labelled))
     return documents.select("doc_id", "text").mapInArrow(

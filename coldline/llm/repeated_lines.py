@@ -23,10 +23,11 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS,
     apart by 96 bits of hashes and their length.
 
     Returns every input row and column, with ``text`` reassembled from the lines that
-    stay, and ``n_lines`` and ``n_dropped`` added. A missing text is one empty line and
+    stay, and ``n_lines`` and ``n_dropped`` added, in place of input columns of these names. A missing text is one empty line and
     comes back empty. Rows that share a ``doc_id`` are one document when documents are
     counted; rows without one count as one document that comes after all others.
     """
+    documents = documents.drop("n_lines", "n_dropped")
     last = F.lit(2**63 - 1)
     found = documents.select(F.coalesce("doc_id", last).alias("_doc"),
                              F.xxhash64(whole_text()).alias("_text_hash"),

@@ -9,14 +9,14 @@ and reads all of them back.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import tokenizers
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +26,17 @@ from coldline.session import run_folder
 
 TOKEN_LIMIT = 1024
 PIECE_CHARS = 1 << 20
-#: How byte-level BPE vocabularies of this family cut a text before merging.
-BYTE_BPE_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Texts encoded at once, so that only a few are held as tokens.
+TEXTS_AT_ONCE = 64
 #: A single space between two visible characters always begins a new token.
 TOKEN_EDGE = re.compile(r"(?<=\S) (?=\S)")
 CACHE_COLUMNS = "version string, digest binary, n_tokens bigint"
 
 
-def tokenizer_version(path: str, special_tokens: dict[str, int]) -> str:
-    """A digest of all that decides a count: the vocabulary, its split and special tokens."""
+def tokenizer_version(path: str) -> str:
+    """A digest of all that decides a count: the tokenizer's file and its library."""
     with open(path, "rb") as f:
-        seen = hashlib.sha256(f.read())
-    seen.update(repr((BYTE_BPE_SPLIT, sorted(special_tokens.items()))).encode())
-    return seen.hexdigest()
+        return hashlib.sha256(f.read() + tokenizers.__version__.encode()).hexdigest()
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -54,39 +52,46 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 @lru_cache(maxsize=2)
-def byte_bpe_counter(path: str, special_tokens: tuple[tuple[str, int], ...]) -> Callable[[str], int]:
-    """Counts tokens by a rank file; strings of special tokens count as one token each."""
-    import tiktoken
-
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    encoding = tiktoken.Encoding("byte-bpe", pat_str=BYTE_BPE_SPLIT, mergeable_ranks=ranks,
-                                 special_tokens=dict(special_tokens))
-    return lambda text: sum(len(encoding.encode(p, allowed_special="all")) for p in pieces(text))
+def _tokenizer(path: str) -> tokenizers.Tokenizer:
+    """The tokenizer of a file, without truncation or padding, on one core as the other tasks need theirs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    loaded = tokenizers.Tokenizer.from_file(path)
+    loaded.no_truncation()
+    loaded.no_padding()
+    return loaded
+
+
+def count_tokens(path: str, texts: list[str]) -> list[int]:
+    """Tokens of each text, without any that the tokenizer adds at its ends."""
+    parts = [(i, piece) for i, text in enumerate(texts) for piece in pieces(text)]
+    counts = [0] * len(texts)
+    for start in range(0, len(parts), TEXTS_AT_ONCE):
+        some = parts[start:start + TEXTS_AT_ONCE]
+        encoded = _tokenizer(path).encode_batch_fast([piece for _, piece in some], add_special_tokens=False)
+        for (i, _), tokens in zip(some, encoded):
+            counts[i] += len(tokens)
+    return counts
 
 
 def token_counts(spark: SparkSession, documents: DataFrame, tokenizer_file: str, cache_path: str,
-                 special_tokens: dict[str, int] | None = None,
                  token_limit: int = TOKEN_LIMIT) -> DataFrame:
     """Bytes and tokens of every text, encoding only what the cache does not hold.
 
-    ``tokenizer_file`` is a byte-level BPE rank file on the Spark driver; Spark ships
-    it to the executors. ``cache_path`` is a folder on shared storage that later runs
+    ``tokenizer_file`` is a file of the ``tokenizers`` library on the Spark driver, of a kind
+    that begins a token at a space between words; Spark ships it to the executors. ``cache_path`` is a folder on shared storage that later runs
     may use again. Two runs at once may both append a text; readers take one count.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_tokens``, ``over_limit``
     (more than ``token_limit`` tokens). A missing text counts as empty. Rows with equal
     or missing ids stay separate; other columns are not read.
     """
-    special = tuple(sorted((special_tokens or {}).items()))
-    version = tokenizer_version(tokenizer_file, dict(special))
+    version = tokenizer_version(tokenizer_file)
     spark.sparkContext.addFile(tokenizer_file)
     file_name = os.path.basename(tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = byte_bpe_counter(SparkFiles.get(file_name), special)
         for batch in batches:
-            counts = pa.array([count(text.as_py()) for text in batch.column("text")], pa.int64())
+            counts = pa.array(count_tokens(SparkFiles.get(file_name), batch.column("text").to_pylist()), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(version, len(batch)), batch.column("digest"), counts],
                 ["version", "digest", "n_tokens"])
@@ -111,5 +116,5 @@ def token_counts(spark: SparkSession, documents: DataFrame, tokenizer_file: str,
 def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of all documents by the 50k byte-level vocabulary in ``$TOKENIZER_DIR``."""
     return token_counts(spark, read_documents(spark, tables_dir),
-                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
-                        run_folder(spark, "token_count_cache"), {"<|endoftext|>": 50256})
+                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                        run_folder(spark, "token_count_cache"))

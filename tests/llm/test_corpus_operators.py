@@ -240,7 +240,7 @@ def test_clauses_are_told_apart():
     # Insults made up of a harmless word, to show what the grammar does around it.
     grammar = ClauseGrammar([("haddock", False)])
     said = "You haddock! He is not a haddock. Ann said it was a haddock; haddocks swim. They will kill you."
-    assert sorted(grammar.patterns(said)) == ["aimed insult", "aimed threat", "negated insult", "reported insult"]
+    assert sorted(grammar.patterns(said)) == ["aimed insult", "negated insult", "reported insult", "threat"]
 
 
 def test_toxicity_without_labels(spark, documents):
