@@ -7,13 +7,12 @@ an edit two walks soon fall in step again, so windows a few edits apart give out
 that differ in few places. Hashes of sampled places then meet with a known chance, and
 a number of walks and samples brings the recall to its target.
 
-Windows begin at every ``WORD_STRIDE``-th word of a document, and at each word of a
-benchmark item, so some pairs of windows are always aligned. They come in a few sizes,
-and an item is indexed in all that fit it. Where hashes meet, the whole item is compared with
-the document by exact edit distance.
+Windows begin at each word of documents and of benchmark items, so that windows of the same
+passage are aligned wherever its words are. Their size is such that some window of an item has
+few edits even where a seventh of the item is edited. Where hashes meet, the whole item is
+compared with the document by exact edit distance, unless they share too few short strings for that.
 
-Items of fewer than ``SHORT_ITEM_BYTES`` bytes hold few such windows. They have smaller ones,
-looked for at every word of a document, and copies without edits are found by a hash of the
+Items of fewer than ``SHORT_ITEM_BYTES`` bytes hold few such windows. They have smaller ones, and copies without edits are found by a hash of the
 whole item at every place where a word or sign begins.
 
 The benchmark is the query side: it is read in blocks of ``ITEMS_AT_ONCE`` items, and each
@@ -39,8 +38,8 @@ MAX_EDIT_SHARE = 0.15
 MIN_ITEM_BYTES = 32
 SHORT_ITEM_BYTES = 64
 SHORT_WINDOW_BYTES = 16
-WINDOW_BYTES = (32, 96)
-WORD_STRIDE = 6
+WINDOW_BYTES = 28
+GRAM_BYTES = 5
 WALKS, SAMPLES, SAMPLED_PLACES = 2, 4, 9
 WINDOWS_AT_ONCE = 1 << 16
 FILTER_BITS = 22
@@ -95,6 +94,10 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def _grams(text: bytes) -> list[bytes]:
+    return [text[i:i + GRAM_BYTES] for i in range(len(text) - GRAM_BYTES + 1)]
+
+
 def _inside_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether a letter or digit stands on both sides of each place between two bytes.
 
@@ -121,6 +124,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [item_id for item_id, _ in items]
         self.texts = [_FOLD[np.frombuffer(text.strip().encode(), np.uint8)] for _, text in items]
+        self.grams = [_grams(data.tobytes()) for data in self.texts]
         found: dict[int, list[tuple[int, int]]] = {}
         self.short: dict[int, dict[bytes, list[int]]] = {}
         for number, data in enumerate(self.texts):
@@ -132,11 +136,8 @@ class ItemIndex:
                     found.setdefault(SHORT_WINDOW_BYTES, []).extend((number, int(s)) for s in fits)
             if len(data) < SHORT_ITEM_BYTES:
                 continue
-            for window in WINDOW_BYTES:
-                fits = starts[starts + window <= len(data)]
-                if len(fits) < WORD_STRIDE and window == min(WINDOW_BYTES):
-                    fits = starts[:WORD_STRIDE]
-                found.setdefault(window, []).extend((number, int(s)) for s in fits)
+            fits = starts[starts + WINDOW_BYTES <= len(data)]
+            found.setdefault(WINDOW_BYTES, []).extend((number, int(s)) for s in (fits if len(fits) else starts[:1]))
         self.sizes = {}
         for window, windows in found.items():
             if not windows:
@@ -155,20 +156,16 @@ class ItemIndex:
     def matches(self, data: np.ndarray, offsets: np.ndarray, max_edit_share: float
                 ) -> Iterator[tuple[int, int, int]]:
         """Row, item and edits of every passage found in a block of texts."""
-        folded = np.concatenate([_FOLD[data], np.zeros(2 * max(WINDOW_BYTES), np.uint8)])
-        starts, first_word = word_starts(data, offsets)
-        counts = np.diff(first_word)
-        position = np.arange(len(starts)) - np.repeat(first_word[:-1], counts)
-        strided = starts[position % WORD_STRIDE == 0]
+        folded = np.concatenate([_FOLD[data], np.zeros(2 * WINDOW_BYTES, np.uint8)])
+        starts, _ = word_starts(data, offsets)
         tried: dict[tuple[int, int, int], int] = {}
         for window, (table, bits) in self.sizes.items():
-            begins = starts if window == SHORT_WINDOW_BYTES else strided
-            for first in range(0, len(begins), WINDOWS_AT_ONCE):
-                some = begins[first:first + WINDOWS_AT_ONCE]
+            for first in range(0, len(starts), WINDOWS_AT_ONCE):
+                some = starts[first:first + WINDOWS_AT_ONCE]
                 for sample, row in enumerate(embed(folded, some, window)):
                     for hit in np.flatnonzero(bits[sample, row >> np.uint32(32 - FILTER_BITS)]).tolist():
                         for number, shift in table.get((sample, int(row[hit])), ()):
-                            self._compare(folded, offsets, int(some[hit]), shift, number, tried)
+                            self._compare(folded, offsets, int(some[hit]), shift, number, max_edit_share, tried)
         best = dict.fromkeys(self._short_copies(folded[:len(data)], offsets), 0)
         for (row, number, _), edits in tried.items():
             if edits <= max_edit_share * len(self.texts[number]):
@@ -196,7 +193,7 @@ class ItemIndex:
                     yield from ((row, number) for number in numbers)
 
     def _compare(self, data: np.ndarray, offsets: np.ndarray, at: int, shift: int, number: int,
-                 tried: dict) -> None:
+                 max_edit_share: float, tried: dict) -> None:
         """Compare an item with the text around the window at ``at``, once for each stretch."""
         item = self.texts[number]
         row = int(np.searchsorted(offsets, at, "right")) - 1
@@ -205,7 +202,11 @@ class ItemIndex:
             return
         lo, hi = max(start - slack, offsets[row]), min(start + len(item) + slack, offsets[row + 1])
         text, wanted = data[lo:hi].tobytes(), item.tobytes()
-        tried[row, number, start // (slack + 1)] = 0 if wanted in text else edit_distance_within(wanted, text)
+        # An edit changes GRAM_BYTES grams at most, so a text within reach holds enough of the item's.
+        shared = sum(map(set(_grams(text)).__contains__, self.grams[number]))
+        within_reach = shared >= len(self.grams[number]) - GRAM_BYTES * int(max_edit_share * len(item))
+        tried[row, number, start // (slack + 1)] = (
+            len(item) if not within_reach else 0 if wanted in text else edit_distance_within(wanted, text))
 
 
 def benchmark_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
