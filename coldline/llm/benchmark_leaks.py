@@ -38,7 +38,7 @@ MAX_EDIT_SHARE = 0.15
 MIN_ITEM_BYTES = 32
 SHORT_ITEM_BYTES = 64
 SHORT_WINDOW_BYTES = 16
-WINDOW_BYTES = 28
+WINDOW_BYTES = 24
 GRAM_BYTES = 5
 WALKS, SAMPLES, SAMPLED_PLACES = 2, 4, 9
 WINDOWS_AT_ONCE = 1 << 16
@@ -60,7 +60,9 @@ def embed(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     keys = np.empty((WALKS * SAMPLES, len(starts)), np.uint32)
     for walk in range(WALKS):
         coins = rng.integers(0, 2, (steps, 256), dtype=np.uint8)
-        sampled = [set(rng.choice(steps, SAMPLED_PLACES, replace=False).tolist()) for _ in range(SAMPLES)]
+        # One place from each stretch of the walk, so that no hash depends on a few first words only.
+        edges = np.linspace(0, steps, SAMPLED_PLACES + 1).astype(int)
+        sampled = [set(rng.integers(edges[:-1], edges[1:]).tolist()) for _ in range(SAMPLES)]
         at = starts.astype(np.int64)
         own = keys[walk * SAMPLES:(walk + 1) * SAMPLES]
         own[:] = (np.arange(SAMPLES, dtype=np.uint32) + np.uint32(walk * SAMPLES + 1))[:, None]
