@@ -22,6 +22,7 @@ block is matched against all documents, wherever they are, in one pass.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -33,7 +34,7 @@ from coldline.llm.corpus import read_corpus_table, read_documents, whole_text
 from coldline.llm.wordhash import BYTE_BASE, SPACE_BYTES, blocks, inverse, mix, powers, word_starts
 from coldline.session import run_folder
 
-ITEMS_AT_ONCE = 2_000
+ITEMS_AT_ONCE = 10_000
 MAX_EDIT_SHARE = 0.15
 MIN_ITEM_BYTES = 32
 SHORT_ITEM_BYTES = 64
@@ -41,7 +42,7 @@ SHORT_WINDOW_BYTES = 16
 WINDOW_BYTES = 24
 GRAM_BYTES = 5
 WALKS, SAMPLES, SAMPLED_PLACES = 2, 4, 9
-WINDOWS_AT_ONCE = 1 << 16
+WINDOWS_AT_ONCE, WALKED_AT_ONCE, HITS_AT_ONCE = 1 << 16, 1 << 13, 1 << 20
 FILTER_BITS = 22
 SHORT_FILTER_BITS = 16
 
@@ -50,29 +51,47 @@ _FOLD[65:91] += 32
 _FOLD[SPACE_BYTES] = 32
 
 
+@lru_cache(maxsize=4)
+def _walks(window: int) -> list[tuple[np.ndarray, list[list[int]]]]:
+    """For each walk, 64 coins of every byte value, and the samples that read each step."""
+    steps = 2 * window
+    if steps > 64:
+        raise ValueError("a walk has at most 64 steps, one for each coin")
+    rng = np.random.default_rng(window)
+    # One place from each stretch of the walk, so that no hash depends on a few first words only.
+    edges = np.linspace(0, steps, SAMPLED_PLACES + 1).astype(int)
+    walks = []
+    for _ in range(WALKS):
+        coins = rng.integers(-2**63, 2**63, 256, dtype=np.int64)
+        sampled = [rng.integers(edges[:-1], edges[1:]).tolist() for _ in range(SAMPLES)]
+        walks.append((coins, [[s for s in range(SAMPLES) if step in sampled[s]] for step in range(steps)]))
+    return walks
+
+
 def embed(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """Hashes of every window: one column for each sample of each walk.
+    """Hashes of every window: one row for each sample of each walk.
 
-    ``data`` must go on for ``window`` bytes after the last start.
+    ``data`` must go on for twice ``window`` bytes after the last start.
     """
-    steps = 2 * window
-    rng = np.random.default_rng(window)
-    keys = np.empty((WALKS * SAMPLES, len(starts)), np.uint32)
-    for walk in range(WALKS):
-        coins = rng.integers(0, 2, (steps, 256), dtype=np.uint8)
-        # One place from each stretch of the walk, so that no hash depends on a few first words only.
-        edges = np.linspace(0, steps, SAMPLED_PLACES + 1).astype(int)
-        sampled = [set(rng.integers(edges[:-1], edges[1:]).tolist()) for _ in range(SAMPLES)]
-        at = starts.astype(np.int64)
-        own = keys[walk * SAMPLES:(walk + 1) * SAMPLES]
-        own[:] = (np.arange(SAMPLES, dtype=np.uint32) + np.uint32(walk * SAMPLES + 1))[:, None]
-        for step in range(steps):
-            seen = data[at]
-            for sample in range(SAMPLES):
-                if step in sampled[sample]:
-                    own[sample] = (own[sample] ^ seen) * np.uint32(0x01000193)
-            at += coins[step][seen]
-    return keys ^ (keys >> np.uint32(15))
+    keys = np.empty((WALKS * SAMPLES, len(starts)), np.int64)
+    factor = np.int64(0x1E3779B97F4A7C15)
+    for walk, (coins, readers) in enumerate(_walks(window)):
+        # A byte's coins also stand for the byte itself in the hashes.
+        tossed = coins[data]
+        for first in range(0, len(starts), WALKED_AT_ONCE):
+            at = starts[first:first + WALKED_AT_ONCE].astype(np.int64)
+            own = keys[walk * SAMPLES:(walk + 1) * SAMPLES, first:first + WALKED_AT_ONCE]
+            own[:] = np.arange(1, SAMPLES + 1)[:, None]
+            seen = np.empty_like(at)
+            for step, samples in enumerate(readers):
+                np.take(tossed, at, out=seen, mode="clip")
+                for sample in samples:
+                    own[sample] ^= seen
+                    own[sample] *= factor
+                seen >>= step
+                seen &= 1
+                at += seen
+    return keys.view(np.uint64)
 
 
 def edit_distance_within(item: bytes, text: bytes) -> int:
@@ -96,8 +115,12 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
-def _grams(text: bytes) -> list[bytes]:
-    return [text[i:i + GRAM_BYTES] for i in range(len(text) - GRAM_BYTES + 1)]
+def _grams(data: np.ndarray, start: int, end: int) -> list[int]:
+    """All strings of ``GRAM_BYTES`` bytes between two places, as numbers; ``data`` must go on for 3 bytes."""
+    if end - start < GRAM_BYTES:
+        return []
+    longs = np.ndarray(end - start - GRAM_BYTES + 1, "<u8", data, start, (1,))
+    return (longs & np.uint64((1 << 8 * GRAM_BYTES) - 1)).tolist()
 
 
 def _inside_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -126,7 +149,8 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [item_id for item_id, _ in items]
         self.texts = [_FOLD[np.frombuffer(text.strip().encode(), np.uint8)] for _, text in items]
-        self.grams = [_grams(data.tobytes()) for data in self.texts]
+        self.lengths = np.array([len(data) for data in self.texts], np.int64)
+        self.grams = [set(_grams(np.append(data, np.zeros(8, np.uint8)), 0, len(data))) for data in self.texts]
         found: dict[int, list[tuple[int, int]]] = {}
         self.short: dict[int, dict[bytes, list[int]]] = {}
         for number, data in enumerate(self.texts):
@@ -147,34 +171,47 @@ class ItemIndex:
             padded = [np.concatenate([self.texts[n][s:], np.zeros(2 * window, np.uint8)]) for n, s in windows]
             begins = np.cumsum([0, *map(len, padded)])[:-1]
             keys = embed(np.concatenate(padded), begins, window)
-            table: dict[tuple[int, int], list[tuple[int, int]]] = {}
+            order = np.argsort(keys, axis=1)
             bits = np.zeros((len(keys), 1 << FILTER_BITS), bool)
             for sample, row in enumerate(keys):
-                bits[sample, row >> np.uint32(32 - FILTER_BITS)] = True
-                for key, place in zip(row.tolist(), windows):
-                    table.setdefault((sample, key), []).append(place)
-            self.sizes[window] = (table, bits)
+                bits[sample, row >> np.uint64(64 - FILTER_BITS)] = True
+            self.sizes[window] = (np.array(windows), np.take_along_axis(keys, order, 1), order, bits)
 
     def matches(self, data: np.ndarray, offsets: np.ndarray, max_edit_share: float
                 ) -> Iterator[tuple[int, int, int]]:
         """Row, item and edits of every passage found in a block of texts."""
         folded = np.concatenate([_FOLD[data], np.zeros(2 * WINDOW_BYTES, np.uint8)])
         starts, _ = word_starts(data, offsets)
-        tried: dict[tuple[int, int, int], int] = {}
-        for window, (table, bits) in self.sizes.items():
+        tried: dict[int, tuple[int, int, int]] = {}
+        for window in self.sizes:
             for first in range(0, len(starts), WINDOWS_AT_ONCE):
-                some = starts[first:first + WINDOWS_AT_ONCE]
-                for sample, row in enumerate(embed(folded, some, window)):
-                    for hit in np.flatnonzero(bits[sample, row >> np.uint32(32 - FILTER_BITS)]).tolist():
-                        for number, shift in table.get((sample, int(row[hit])), ()):
-                            self._compare(folded, offsets, int(some[hit]), shift, number, max_edit_share, tried)
+                for at, number, start in self._hits(folded, starts[first:first + WINDOWS_AT_ONCE], window):
+                    self._compare(folded, offsets, at, number, start, max_edit_share, tried)
         best = dict.fromkeys(self._short_copies(folded[:len(data)], offsets), 0)
-        for (row, number, _), edits in tried.items():
+        for row, number, edits in tried.values():
             if edits <= max_edit_share * len(self.texts[number]):
                 best[row, number] = min(edits, best.get((row, number), edits))
         for (row, number), edits in best.items():
             yield row, self.ids[number], edits
 
+    def _hits(self, data: np.ndarray, starts: np.ndarray, window: int
+              ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Where windows meet windows of items: their place, the item, and where the item would start."""
+        windows, known, order, bits = self.sizes[window]
+        part = data[starts[0]:starts[-1] + 2 * window]
+        for sample, keys in enumerate(embed(part, starts - starts[0], window)):
+            hits = np.flatnonzero(bits[sample, keys >> np.uint64(64 - FILTER_BITS)])
+            low = np.searchsorted(known[sample], keys[hits])
+            times = np.searchsorted(known[sample], keys[hits], "right") - low
+            ends = np.cumsum(times)
+            # A text that repeats what many items share has many hits; a bounded number is listed at once.
+            for some in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(ends // HITS_AT_ONCE)) + 1):
+                n = times[some]
+                place = np.arange(n.sum()) + np.repeat(low[some] - np.cumsum(n) + n, n)
+                number, shift = windows[order[sample, place]].T
+                at = np.repeat(starts[hits[some]], n)
+                yield at, number, at - shift
+
     def _short_copies(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         """Row and number of every short item that stands in a text without edits."""
         if not self.short or not len(data):
@@ -194,21 +231,26 @@ class ItemIndex:
                 if at + length <= offsets[row + 1] and not (length < MIN_ITEM_BYTES and inside[at + length]):
                     yield from ((row, number) for number in numbers)
 
-    def _compare(self, data: np.ndarray, offsets: np.ndarray, at: int, shift: int, number: int,
-                 max_edit_share: float, tried: dict) -> None:
-        """Compare an item with the text around the window at ``at``, once for each stretch."""
-        item = self.texts[number]
-        row = int(np.searchsorted(offsets, at, "right")) - 1
-        start, slack = at - shift, len(item) // 4
-        if (row, number, start // (slack + 1)) in tried:
-            return
-        lo, hi = max(start - slack, offsets[row]), min(start + len(item) + slack, offsets[row + 1])
-        text, wanted = data[lo:hi].tobytes(), item.tobytes()
-        # An edit changes GRAM_BYTES grams at most, so a text within reach holds enough of the item's.
-        shared = sum(map(set(_grams(text)).__contains__, self.grams[number]))
-        within_reach = shared >= len(self.grams[number]) - GRAM_BYTES * int(max_edit_share * len(item))
-        tried[row, number, start // (slack + 1)] = (
-            len(item) if not within_reach else 0 if wanted in text else edit_distance_within(wanted, text))
+    def _compare(self, data: np.ndarray, offsets: np.ndarray, at: np.ndarray, number: np.ndarray, start: np.ndarray,
+                 max_edit_share: float, tried: dict[int, tuple[int, int, int]]) -> None:
+        """Compare items with the texts around places where windows met, once for each stretch."""
+        row = np.searchsorted(offsets, at, "right") - 1
+        slack = self.lengths[number] // 4
+        stretch = (row * len(self.texts) + number) * (len(data) + 8) + start // (slack + 1) + 8
+        stretch, first = np.unique(stretch, return_index=True)
+        lows = np.maximum(start - slack, offsets[row])[first].tolist()
+        highs = np.minimum(start + self.lengths[number] + slack, offsets[row + 1])[first].tolist()
+        for key, r, n, lo, hi in zip(stretch.tolist(), row[first].tolist(), number[first].tolist(), lows, highs):
+            if key in tried:
+                continue
+            # An edit changes GRAM_BYTES grams at most, so a text within reach holds enough of the item's.
+            grams, length = self.grams[n], len(self.texts[n])
+            shared = len(grams.intersection(_grams(data, lo, hi)))
+            edits = length
+            if shared >= len(grams) - GRAM_BYTES * int(max_edit_share * length):
+                text, wanted = data[lo:hi].tobytes(), self.texts[n].tobytes()
+                edits = 0 if wanted in text else edit_distance_within(wanted, text)
+            tried[key] = r, n, edits
 
 
 def benchmark_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
