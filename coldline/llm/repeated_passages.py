@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldline.llm.corpus import read_documents, whole_text
-from coldline.llm.wordhash import blocks, window_hashes, word_hashes, words_left
+from coldline.llm.wordhash import blocks, mix, window_hashes, word_hashes, words_left
 
 WINDOW_WORDS = 35
 PERIOD = 21
@@ -38,14 +38,25 @@ def check_cover(cover: tuple[int, ...], period: int) -> None:
 def _repeated(rows: DataFrame) -> DataFrame:
     """Positions, per text, of the hashes that occur at least twice."""
     times = F.count(F.lit(1)).over(Window.partitionBy("hash"))
-    return (rows.withColumn("times", times).where("times > 1")
+    return (rows.withColumn("times", times).where("repeated or times > 1")
             .groupBy("text_hash").agg(F.collect_list("position").alias("positions")))
 
 
 def _located(text_hash: np.ndarray, hashes: np.ndarray, position: np.ndarray) -> pa.RecordBatch:
+    """Rows that say where each hash of a block of texts stands, and whether the block repeats it.
+
+    Of a repeated hash only the first row carries it, to be counted with other blocks. The
+    others are known to be repeated and get a number of their own instead, so that a passage
+    that very many texts share is not counted in one task.
+    """
+    _, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    repeated = times[which] > 1
+    others = repeated.copy()
+    others[first] = False
+    hashes = np.where(others, mix(text_hash.view(np.uint64) + position.astype(np.uint64)), hashes)
     return pa.RecordBatch.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array(text_hash), pa.array(position.astype(np.int32))],
-        ["hash", "text_hash", "position"])
+        [pa.array(hashes.view(np.int64)), pa.array(text_hash), pa.array(position.astype(np.int32)), pa.array(repeated)],
+        ["hash", "text_hash", "position", "repeated"])
 
 
 def _covered(positions, width: int, n: int) -> np.ndarray:
@@ -138,7 +149,7 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, period:
                  pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
                 ["text_hash", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
-    located = "hash bigint, text_hash bigint, position int"
+    located = "hash bigint, text_hash bigint, position int, repeated boolean"
     shared = _repeated(texts.mapInArrow(anchors, located))
     passages = _repeated(texts.join(shared, "text_hash").mapInArrow(windows, located))
     kept = texts.join(passages, "text_hash", "left").mapInArrow(
