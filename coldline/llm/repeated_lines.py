@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldline.llm.corpus import SPACES, read_documents, whole_text, with_value
+from coldline.session import materialize
 
 MIN_CHARS = 10
 MIN_DOCUMENTS = 2
@@ -41,6 +42,9 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS,
     shared = (lines.groupBy(*keys, "_doc").agg(F.lit(1).alias("_in"))
               .groupBy(*keys).agg(F.count("_in").alias("_documents"), F.min("_doc").alias("_first"))
               .where(F.col("_documents") >= min_documents))
+    # Read from storage, the few shared keys are broadcast if they are small; otherwise Spark can
+    # split the lines of a very common key over several tasks.
+    shared = materialize(documents.sparkSession, shared, "shared_lines")
     drops = (lines.join(shared, keys).where(F.col("_doc") != F.col("_first"))
              .groupBy("_doc", "_text_hash").agg(F.collect_set("_line").alias("_drops")))
 
