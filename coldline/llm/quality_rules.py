@@ -25,6 +25,8 @@ MAX_WORD_DISTANCE = 0.25
 SHORT_WORDS = 100
 SHORT_CHARACTER_DISTANCE = (0.22, 1.5)
 SHORT_WORD_DISTANCE = (0.27, 1.0)
+#: A language with fewer documents is no measure of what is usual in it.
+MIN_REFERENCE_DOCUMENTS = 10
 SYMBOLS = "[#*$%&|<>]"
 
 #: Character classes of the histogram; what is in none of them counts as one more class.
@@ -135,15 +137,21 @@ def quality_measures(documents: DataFrame) -> DataFrame:
             .drop("_words"))
 
 
+def _total(column: str, n: int) -> Column:
+    return F.array(*[F.sum(F.get(column, F.lit(i)).cast("double")) for i in range(n)])
+
+
 def language_references(measured: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Summed histograms of all documents of each language that are long enough to judge."""
-    def total(column: str, n: int) -> Column:
-        return F.array(*[F.sum(F.get(column, F.lit(i)).cast("double")) for i in range(n)])
+    """Summed histograms of all documents of each language that are long enough to judge.
 
+    Languages with fewer than ``MIN_REFERENCE_DOCUMENTS`` such documents are left out.
+    """
     return measured.where(F.col("n_words") >= min_words).groupBy(
         F.coalesce("lang", F.lit("")).alias("_lang")).agg(
-        total("_chars", len(CHARACTER_CLASSES) + 1).alias("_usual_chars"),
-        total("_common", len(COMMON_WORDS["en"]) + 1).alias("_usual_common"))
+        F.count("*").alias("_documents"),
+        _total("_chars", len(CHARACTER_CLASSES) + 1).alias("_usual_chars"),
+        _total("_common", len(COMMON_WORDS["en"]) + 1).alias("_usual_common")
+    ).where(F.col("_documents") >= MIN_REFERENCE_DOCUMENTS).drop("_documents")
 
 
 def quality_verdicts(measured: DataFrame, min_words: int = MIN_WORDS,
@@ -156,24 +164,28 @@ def quality_verdicts(measured: DataFrame, min_words: int = MIN_WORDS,
     of them in repeated 8-word windows. Documents also go when a histogram lies further from
     its language's than allowed; the two limits hold from ``SHORT_WORDS`` words on, and shorter
     documents have wider ones. Documents without a language are compared with each other, by
-    the English word list.
+    the English word list. Documents of a language too rare to be compared with itself are held
+    against the characters of all documents, and their words are not judged.
 
     The histograms are read twice, so write ``measured`` to storage first.
     """
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     n_words = F.col("n_words")
+    all_chars = measured.where(F.col("n_words") >= min_words).select(
+        _total("_chars", len(CHARACTER_CLASSES) + 1)).scalar()
     usual = (F.col("character_distance") <= distance_limit(
         n_words, max_character_distance, SHORT_CHARACTER_DISTANCE)) & (
         F.col("word_distance") <= distance_limit(n_words, max_word_distance, SHORT_WORD_DISTANCE))
     return (measured.withColumn("_lang", F.coalesce("lang", F.lit("")))
             .join(language_references(measured, min_words), "_lang", "left")
+            .withColumn("_all_chars", all_chars)
             .withColumns({
-                "character_distance": jensen_shannon_distance(F.col("_chars"), F.col("_usual_chars")),
+                "character_distance": jensen_shannon_distance(F.col("_chars"), F.coalesce("_usual_chars", "_all_chars")),
                 "word_distance": jensen_shannon_distance(F.col("_common"), F.col("_usual_common")),
                 "base_failed": base_failed})
             .withColumn("kept", ~F.col("base_failed") & usual)
-            .drop("_lang", "_chars", "_common", "_usual_chars", "_usual_common"))
+            .drop("_lang", "_chars", "_common", "_usual_chars", "_usual_common", "_all_chars"))
 
 
 def quality_rules(spark: SparkSession, documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from coldline.llm.language_id import identify_languages
 from coldline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from coldline.llm.quality_rules import quality_rules
 from coldline.llm.repeated_lines import repeated_lines
-from coldline.llm.repeated_passages import check_cover, repeated_passages
+from coldline.llm.repeated_passages import _located, check_cover, repeated_passages
 from coldline.llm.source_mix import mixed_documents
 from coldline.llm.toxicity import ClauseGrammar, score_toxicity
 
@@ -157,6 +158,25 @@ def test_long_texts_that_turn_into_word_lists_go(spark):
     assert not found[10].base_failed and {i for i, r in found.items() if not r.kept} == {10}
 
 
+def test_a_rare_language_is_no_measure_of_itself(spark):
+    # The symbol noise is made up for this test.
+    texts = [(ordinary(seed, 400), "en") for seed in range(12)]
+    texts += [(" ".join(f"{'#$%&<>|='[i % 8]}{i}@" for i in range(200)), "sv"), (re.sub(r"\d", "", prose(70, 200)), "da")]
+    rows = [(i, t, lang, "a", 0) for i, (t, lang) in enumerate(texts)]
+    found = quality_rules(spark, spark.createDataFrame(rows, COLUMNS)).collect()
+    assert not any(r.base_failed for r in found) and {r.doc_id for r in found if not r.kept} == {12}
+
+
+def test_a_passage_in_every_text_is_known_by_few_rows(spark):
+    shared = prose(80, 40)
+    rows = [(i, f"{f'a{i} ' * 10}{shared}{f' b{i}' * 10}") for i in range(300)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.n_words, r.n_removed) for r in found} == {(60, 40)} and len(found) == 300
+    hashes = np.array([5, 7, 5, 5, 9], np.uint64)
+    located = _located(np.arange(5), hashes, np.arange(5)).to_pydict()
+    assert located["repeated"] == [True, False, True, True, False] and located["hash"].count(5) == 1
+
+
 def test_mix_takes_what_each_source_is_due(spark, documents):
     rows = mixed_documents(spark, documents).collect()
     assert len(rows) == documents.count() and all(0 <= r.taken <= 2 * r.size for r in rows)
