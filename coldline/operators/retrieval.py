@@ -4,13 +4,16 @@ Search is substring-based: a query term scores every occurrence inside a
 document, including inside longer words. A term has only word characters, so
 each occurrence lies within one word. Documents are therefore reduced to counts
 of their words, terms are matched with the distinct words of all documents
-(found through the term's first three characters), and the bodies stay where
-they are. Documents that cannot be among the best of a question are never
-paired with it.
+(found through the term's first three characters). Questions and documents are
+then compared block by block, and only the best documents of a question leave
+a block.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,34 +88,31 @@ def query_terms(questions: DataFrame) -> DataFrame:
 
 # Every overlapping run of three characters, found in one regular-expression pass.
 TRIGRAM_PATTERN = r"(?s)(?=(.{3}))"
+# Terms of documents, and of questions, that one task compares at a time.
+BLOCK_TERMS = 4_000_000
+VECTOR = "array<struct<term: string, weight: double>>"
 
 
-def term_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, path, chars, hits): non-overlapping occurrences of each term in each document.
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(path, chars, term, n): how often each word of three characters or more is in a document.
 
-    ``chars`` is the length of the document's body.
+    ``chars`` is the length of the document's body. Only the texts are shuffled, not their words.
     """
-    words = (docs.select("path", F.greatest(F.length("body"), F.lit(1)).alias("chars"), F.explode(
-        F.regexp_extract_all(F.lower("body"), F.lit(TERM_PATTERN), 0)).alias("word"))
-        .where(F.length("word") >= MIN_TERM_LENGTH)
-        .groupBy("path", "chars", "word").agg(F.count(F.lit(1)).alias("n")))
+    return (docs.repartition("path").select(
+        "path", F.greatest(F.length("body"), F.lit(1)).alias("chars"),
+        F.explode(F.regexp_extract_all(F.lower("body"), F.lit(TERM_PATTERN), 0)).alias("term"))
+        .where(F.length("term") >= MIN_TERM_LENGTH)
+        .groupBy("path", "chars", "term").agg(F.count(F.lit(1)).alias("n")))
+
+
+def words_holding(terms: DataFrame, words: DataFrame) -> DataFrame:
+    """(term, word, each): non-overlapping occurrences of each term in each word that has it."""
     word, term = F.col("word"), F.col("term")
     by_trigram = words.select("word").distinct().select("word", F.explode(F.array_distinct(
         F.regexp_extract_all(word, F.lit(TRIGRAM_PATTERN), 1))).alias("trigram"))
     each = ((F.length(word) - F.length(F.replace(word, term, F.lit("")))) / F.length(term)).cast("long")
-    holding = (terms.select("term").distinct().withColumn("trigram", F.substring("term", 1, 3))
-               .join(by_trigram, "trigram").select("term", "word", each.alias("each")).where("each > 0"))
-    return (holding.join(words, "word").groupBy("term", "path", "chars")
-            .agg(F.sum(F.col("each") * F.col("n")).alias("hits")))
-
-
-# Postings this thin or thinner share one level; bodies have fewer than 2**31 characters.
-LOWEST_LEVEL = -40
-
-
-def weight_level(weight: Column) -> Column:
-    """The power of two at or below a positive weight, as its exponent."""
-    return F.greatest(F.lit(LOWEST_LEVEL), F.floor(F.log2(weight)).cast("int"))
+    return (terms.select("term").distinct().withColumn("trigram", F.substring("term", 1, 3))
+            .join(by_trigram, "trigram").select("term", "word", each.alias("each")).where("each > 0"))
 
 
 def contenders(wanted: DataFrame, postings: DataFrame, top_k: int) -> DataFrame:
@@ -121,48 +121,140 @@ def contenders(wanted: DataFrame, postings: DataFrame, top_k: int) -> DataFrame:
     A document's score for a query is the sum over terms of ``times`` (from ``wanted``) and
     ``weight`` (from ``postings``), both positive. If a term alone gives ``top_k`` documents a
     score of ``s``, no document below ``s`` gets in. One that reaches ``s`` with m terms has
-    ``s / m`` from at least one of them. Postings are looked up by term and weight level, so
-    those too light are never paired.
+    ``s / m`` from at least one of them. The same holds for groups of documents that are given
+    the highest weights of their members.
     """
     weight = F.col("weight")
-    best = (postings.select("term", "weight")
-            .withColumn("place", F.row_number().over(Window.partitionBy("term").orderBy(F.desc("weight"))))
-            .where(F.col("place") <= top_k).groupBy("term")
-            .agg(F.max("weight").alias("top"), F.min(F.when(F.col("place") == top_k, weight)).alias("kth")))
-    found = wanted.join(best, "term")
+    kth = (postings.select("term", "weight")
+           .withColumn("place", F.row_number().over(Window.partitionBy("term").orderBy(F.desc("weight"))))
+           .where(F.col("place") <= top_k).groupBy("term")
+           .agg(F.min(F.when(F.col("place") == top_k, weight)).alias("kth")))
+    found = wanted.join(kth, "term")
+    # A little is allowed for rounding.
     enough = found.groupBy("query").agg(
-        (F.max(F.coalesce("kth", F.lit(0.0)) * F.col("times")) / F.count("*")).alias("enough"))
-    # One level is allowed for rounding.
-    lowest = F.greatest(F.lit(LOWEST_LEVEL), F.coalesce(
-        weight_level(F.nullif(F.col("enough"), F.lit(0.0)) / F.col("times")) - 1, F.lit(LOWEST_LEVEL)))
-    highest = weight_level(F.col("top"))
-    return (found.join(enough, "query")
-            .select("query", "term", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))).alias("level"))
-            .join(postings.select("term", "path", weight_level(weight).alias("level")), ["term", "level"])
-            .select("query", "path").distinct())
+        (F.max(F.coalesce("kth", F.lit(0.0)) * F.col("times")) / F.count("*") * (1 - 1e-9)).alias("enough"))
+    return (found.join(enough, "query").select("query", "term", "times", "enough").join(postings, "term")
+            .where(weight * F.col("times") >= F.col("enough")).select("query", "path").distinct())
+
+
+def _best_of_block(top_k: int, decimals: int | None):
+    """A function that finds the ``top_k`` best documents of one block for each query of one block."""
+    def best(queries: pa.Table, documents: pa.Table) -> pa.Table:
+        # In order of path, as that decides between equal scores.
+        documents = documents.take(pc.sort_indices(documents["path"]))
+        asked, texts = (t["vector"].combine_chunks() for t in (queries, documents))
+        terms = pc.unique(asked.flatten().field("term"))
+        size = len(documents)
+
+        def numbered(vectors):
+            """Row, term number and weight of each entry whose term is asked for."""
+            entries = vectors.flatten()
+            number = pc.fill_null(pc.index_in(entries.field("term"), value_set=terms), -1).to_numpy()
+            row = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors).to_numpy())
+            known = number >= 0
+            return row[known], number[known], entries.field("weight").to_numpy()[known]
+
+        # The index: documents and weights in order of term.
+        row, term, weight = numbered(texts)
+        order = np.argsort(term, kind="stable")
+        row, term, weight = row[order], term[order], weight[order]
+        ends = np.searchsorted(term, np.arange(len(terms) + 1))
+        # Terms of at least a quarter of the documents are kept as whole lines of a matrix.
+        common = np.flatnonzero(np.diff(ends) * 4 >= max(size, 1))
+        line = np.full(len(terms), -1)
+        line[common] = np.arange(len(common))
+        matrix = np.zeros((len(common), size))
+        inside = line[term] >= 0
+        matrix[line[term[inside]], row[inside]] = weight[inside]
+
+        query, wanted, times = numbered(asked)
+        starts = np.searchsorted(query, np.arange(len(queries) + 1))
+        divisor, query_divisor = (t["divisor"].to_numpy() for t in (documents, queries))
+        found = []
+        step = max(1, 4_000_000 // max(size, 1))
+        for first in range(0, len(queries), step):
+            last = min(first + step, len(queries))
+            part = slice(starts[first], starts[last])
+            whole = line[wanted[part]] >= 0
+            weights = np.zeros((last - first, len(common)))
+            weights[query[part][whole] - first, line[wanted[part][whole]]] = times[part][whole]
+            scores = weights @ matrix
+            for i in range(first, last):
+                score = scores[i - first]
+                rare = [(ends[t], ends[t + 1], x) for t, x in zip(wanted[starts[i]:starts[i + 1]],
+                                                                times[starts[i]:starts[i + 1]])
+                        if line[t] < 0 and ends[t] < ends[t + 1]]
+                for a, b, x in rare:
+                    score[row[a:b]] += weight[a:b] * x
+                score /= divisor * query_divisor[i]
+                if decimals is not None:
+                    score = np.round(score, decimals)
+                least = np.partition(score, -top_k)[-top_k] if size > top_k else 0.0
+                top = np.flatnonzero((score >= least) & (score > 0))
+                top = top[np.argsort(-score[top], kind="stable")][:top_k]
+                found.append((np.full(len(top), i), top, score[top]))
+        which, at, score = (np.concatenate(x) for x in zip(*found)) if found else ([], [], [])
+        return pa.table({"query": queries["query"].take(pa.array(which, "int64")),
+                         "path": documents["path"].take(pa.array(at, "int64")), "score": pa.array(score, "float64")})
+    return best
+
+
+def best_documents(queries: DataFrame, documents: DataFrame, top_k: int, decimals: int | None = None) -> DataFrame:
+    """(query, rank, path, score): the ``top_k`` documents of highest score, then lowest path, per query.
+
+    Both tables have a ``vector`` of terms and weights and its ``divisor``; a score is the product
+    of the two vectors over both divisors. Long questions share terms with nearly every document,
+    so pairs are never rows: a task compares a block of queries with a block of documents and
+    returns the best of each query. Queries only go to blocks that may hold one of their best.
+    Both tables are read several times and should be stored. With ``decimals``, scores are rounded
+    before they are ranked, so that equal texts tie although sums of fractions depend on their order.
+    """
+    def blocks(df: DataFrame) -> int:
+        return 1 + (df.agg(F.sum(F.size("vector"))).first()[0] or 0) // BLOCK_TERMS
+
+    n_query, n_document = blocks(queries), blocks(documents)
+    placed = documents.withColumn("block", F.pmod(F.xxhash64("path"), F.lit(n_document)).cast("int"))
+    highest = (placed.select("block", "divisor", F.inline("vector")).groupBy("term", F.col("block").alias("path"))
+               .agg(F.max(F.col("weight") / F.col("divisor")).alias("weight")))
+    wanted = queries.select("query", F.inline("vector")).withColumnRenamed("weight", "times")
+    asked = (contenders(wanted, highest, top_k).withColumnRenamed("path", "block").join(queries, "query")
+             .withColumn("part", F.pmod(F.xxhash64("query"), F.lit(n_query)).cast("int")))
+    copies = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_query - 1))))
+    best = (asked.groupBy("part", "block").cogroup(copies.groupBy("part", "block"))
+            .applyInArrow(_best_of_block(top_k, decimals), "query long, path string, score double"))
+    w = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("path"))
+    return (best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_k)
+            .select("query", "rank", "path", "score"))
+
+
+def _vectors(weights: DataFrame, divisor: Column, *key: str) -> DataFrame:
+    """One row per key with its vector, from rows of ``term`` and ``weight``."""
+    return weights.groupBy(*key).agg(divisor.cast("double").alias("divisor"), F.collect_list(
+        F.struct("term", F.col("weight").cast("double").alias("weight"))).cast(VECTOR).alias("vector"))
 
 
 def sop_naive_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K) -> DataFrame:
     """Top documents per question by term-hit density (hits per body character).
 
-    Questions with the same terms are answered once. The word counts of the documents
-    are written to the shared folder, as several steps read them.
+    Questions with the same terms are answered once. Their terms are replaced by the words that
+    hold them. The word counts of the documents are written to the shared folder, as several
+    steps read them.
     """
+    spark = docs.sparkSession
     asked = query_terms(questions).withColumn("terms", F.array_sort("terms"))
     queries = asked.groupBy("terms").agg(F.min("question_id").alias("query"))
+    documents = materialize(spark, _vectors(
+        word_counts(indexed_documents(docs).select("path", "body")).withColumnRenamed("n", "weight"),
+        F.first("chars"), "path", "chars").drop("chars"), "procedure_words")
     wanted = (queries.select("query", F.explode("terms").alias("term"))
               .groupBy("query", "term").agg(F.count(F.lit(1)).alias("times")))
-    postings = materialize(docs.sparkSession, term_postings(
-        indexed_documents(docs).select("path", "body"), wanted), "procedure_postings")
-    densities = postings.select("term", "path", (F.col("hits") / F.col("chars")).alias("weight"))
-    scored = (contenders(wanted, densities, top_k).join(wanted, "query").join(postings, ["term", "path"])
-              .groupBy("query", "path", "chars").agg(F.sum(F.col("hits") * F.col("times")).alias("_hits"))
-              .withColumn("_score", F.col("_hits") / F.col("chars")))
-    w = Window.partitionBy("query").orderBy(F.col("_score").desc(), F.col("path"))
-    ranked = (scored.withColumn("rank", F.row_number().over(w).cast("int"))
-              .where(F.col("rank") <= top_k))
+    holding = words_holding(wanted, documents.select(F.explode("vector.term").alias("word")))
+    weights = (wanted.join(holding, "term").groupBy("query", F.col("word").alias("term"))
+               .agg(F.sum(F.col("times") * F.col("each")).alias("weight")))
+    ranked = best_documents(materialize(spark, _vectors(weights, F.lit(1), "query"), "question_words"),
+                            documents, top_k)
     return (asked.join(queries, "terms").join(ranked, "query")
-            .select("question_id", "rank", "path", F.round("_score", 4).alias("score")))
+            .select("question_id", "rank", "path", F.round("score", 4).alias("score")))
 
 
 def sop_snippets(docs: DataFrame, questions: DataFrame, hits: DataFrame) -> DataFrame:

@@ -263,3 +263,28 @@ def test_search_over_many_texts_equals_brute_force(spark):
                                           for i, q in asked])
     got = {(r.question_id, r.rank): (r.path, r.score) for r in retrieval.sop_naive_search(docs, qs).collect()}
     assert got == _search_brute(texts, asked)
+
+
+def _long_questions(spark, monkeypatch):
+    """Made-up texts and questions that share most words, with blocks so small that there are many."""
+    import random
+    monkeypatch.setattr(retrieval, "BLOCK_TERMS", 200)
+    rnd = random.Random(7)
+    words = [f"{a}{b}" for a in ("chill", "clean", "label", "probe") for b in ("", "er", "ing", "s", "ed")]
+    texts = {f"p/{i:03d}.md": " ".join(rnd.choices(words, k=rnd.randint(20, 90))) for i in range(60)}
+    texts |= {f"copy/{p[2:]}": t for p, t in list(texts.items())[:20]}
+    asked = [(i, " ".join(rnd.choices(words, k=60))) for i in range(30)]
+    docs = frame(spark, schemas.SOP_DOCUMENTS, [dict(path=p, body=b, modified_at=utc(2025, 1, 1))
+                                                for p, b in texts.items()])
+    qs = frame(spark, schemas.QUESTIONS, [dict(question_id=i, question=q, asked_at=utc(2025, 1, 1))
+                                          for i, q in asked])
+    return texts, asked, docs, qs
+
+
+def test_long_questions_are_compared_in_blocks_not_pair_by_pair(spark, monkeypatch):
+    texts, asked, docs, qs = _long_questions(spark, monkeypatch)
+    left = []
+    best = retrieval._best_of_block
+    monkeypatch.setattr(retrieval, "_best_of_block", lambda top_k, decimals: left.append(top_k) or best(top_k, decimals))
+    got = {(r.question_id, r.rank): (r.path, r.score) for r in retrieval.sop_naive_search(docs, qs).collect()}
+    assert got == _search_brute(texts, asked) and left == [3]
