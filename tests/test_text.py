@@ -288,3 +288,16 @@ def test_long_questions_are_compared_in_blocks_not_pair_by_pair(spark, monkeypat
     monkeypatch.setattr(retrieval, "_best_of_block", lambda top_k, decimals: left.append(top_k) or best(top_k, decimals))
     got = {(r.question_id, r.rank): (r.path, r.score) for r in retrieval.sop_naive_search(docs, qs).collect()}
     assert got == _search_brute(texts, asked) and left == [3]
+
+
+def test_snippets_of_long_questions(spark, monkeypatch):
+    texts, asked, docs, qs = _long_questions(spark, monkeypatch)
+    assert retrieval.BLOCK_TERMS < sum(len(set(t.split())) for t in texts.values())
+    got = {(r.question_id, r.rank): r.snippet
+           for r in retrieval.sop_snippets(docs, qs, retrieval.sop_naive_search(docs, qs)).collect()}
+    want = {}
+    for key, (path, _) in _search_brute(texts, asked).items():
+        first = next(t for t in asked[key[0]][1].split() if t in texts[path])
+        start = max(texts[path].index(first) - 160, 0)
+        want[key] = texts[path][start:start + 320].strip() + ("..." if len(texts[path]) > start + 320 else "")
+    assert got == want
