@@ -378,38 +378,32 @@ def _with_terms(df: DataFrame, key: str, text: str) -> DataFrame:
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def _normalised(weights: DataFrame, key: str) -> DataFrame:
-    norms = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-    return weights.join(norms, key).select(key, "term", (F.col("w") / F.col("_norm")).alias("w"))
-
-
 def sop_tfidf_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K,
                      max_df: float = 1.0) -> DataFrame:
     """Top documents per question by TF-IDF cosine similarity.
 
-    Questions of the same text are answered once, and only with documents that may be among
-    their best (see :func:`contenders`). The weights of the documents are written to the
-    shared folder, as several steps read them. Only documents count in the idf, not questions.
+    Questions of the same text are answered once (see :func:`best_documents`). The weights of
+    the documents are written to the shared folder, as several steps read them. Only documents
+    count in the idf, not questions.
     """
     spark = docs.sparkSession
     indexed = indexed_documents(docs).select("path", "body")
-    doc_tf = _with_terms(indexed, "path", "body")
+    doc_tf = _with_terms(indexed.repartition("path"), "path", "body")
     n = indexed.count()
-    vocab = (doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-             .where(F.col("df") <= F.lit(max_df) * n)
-             .select("term", (F.log((1 + F.lit(n)) / (1 + F.col("df"))) + 1).alias("idf")))
-    postings = materialize(spark, _normalised(doc_tf.join(vocab, "term").select(
-        "path", "term", (F.col("tf") * F.col("idf")).alias("w")), "path").withColumnRenamed("w", "weight"),
-        "procedure_weights")
+    vocab = materialize(spark, doc_tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+                        .where(F.col("df") <= F.lit(max_df) * n)
+                        .select("term", (F.log((1 + F.lit(n)) / (1 + F.col("df"))) + 1).alias("idf")),
+                        "procedure_terms")
+
+    def weighted(tf: DataFrame, key: str) -> DataFrame:
+        weights = tf.join(vocab, "term").select(key, "term", (F.col("tf") * F.col("idf")).alias("weight"))
+        return _vectors(weights, F.sqrt(F.sum(F.col("weight") * F.col("weight"))), key)
+
     asked = (questions.where(F.col("question").isNotNull() & (strip_ws(F.col("question")) != ""))
              .select("question_id", F.lower("question").alias("text")))
     queries = asked.groupBy("text").agg(F.min("question_id").alias("query"))
-    wanted = materialize(spark, _normalised(_with_terms(queries, "query", "text").join(vocab, "term").select(
-        "query", "term", (F.col("tf") * F.col("idf")).alias("w")), "query").withColumnRenamed("w", "times"),
-        "question_weights")
-    scored = (contenders(wanted, postings, top_k).join(wanted, "query").join(postings, ["term", "path"])
-              .groupBy("query", "path").agg(F.sum(F.col("times") * F.col("weight")).alias("_s")))
-    w = Window.partitionBy("query").orderBy(F.col("_s").desc(), F.col("path"))
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_k)
+    ranked = best_documents(
+        materialize(spark, weighted(_with_terms(queries, "query", "text"), "query"), "question_weights"),
+        materialize(spark, weighted(doc_tf, "path"), "procedure_weights"), top_k, decimals=9)
     return (asked.join(queries, "text").join(ranked, "query")
-            .select("question_id", "rank", "path", F.round("_s", 4).alias("score")))
+            .select("question_id", "rank", "path", F.round("score", 4).alias("score")))

@@ -301,3 +301,11 @@ def test_snippets_of_long_questions(spark, monkeypatch):
         start = max(texts[path].index(first) - 160, 0)
         want[key] = texts[path][start:start + 320].strip() + ("..." if len(texts[path]) > start + 320 else "")
     assert got == want
+
+
+def test_tfidf_search_is_the_same_in_one_block_and_in_many(spark, monkeypatch):
+    _, _, docs, qs = _long_questions(spark, monkeypatch)
+    many = {(r.question_id, r.rank): (r.path, r.score) for r in retrieval.sop_tfidf_search(docs, qs).collect()}
+    monkeypatch.setattr(retrieval, "BLOCK_TERMS", 10**9)
+    one = {(r.question_id, r.rank): (r.path, r.score) for r in retrieval.sop_tfidf_search(docs, qs).collect()}
+    assert many == one and len(one) == 90
