@@ -240,3 +240,12 @@ def test_catalog_refresh_replaces_its_tables(spark, data_root):
     assert [d.name for d in spark.catalog.listDatabases("compliance*")] == ["compliance"]
     view = spark.catalog.getTable("compliance.temp_anomalies")
     assert view.tableType == "VIEW" and not view.isTemporary
+
+
+def test_orders_of_a_raw_material_are_counted_once(spark):
+    # Made-up codes: order 3 stands under two codes, order 4 under none.
+    links = spark.createDataFrame([("R1", "A"), ("R1", "A"), ("R1", "B"), ("R2", "B"), ("R3", None), ("R4", "C")],
+                                  "_key string, _code string")
+    ids = spark.createDataFrame([(1, "A"), (1, "A"), (2, "B"), (3, "A"), (3, "B"), (4, None), (None, "B")],
+                                "id long, _code string")
+    assert {tuple(r) for r in trace.linked_ids(links, ids, "orders").collect()} == {("R1", 3), ("R2", 2)}
