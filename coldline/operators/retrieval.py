@@ -78,12 +78,20 @@ def document_changes(earlier: DataFrame, docs: DataFrame) -> DataFrame:
                     "new_size_bytes"))
 
 
+def _query_terms(question: Column) -> Column:
+    return F.filter(F.regexp_extract_all(F.lower(question), F.lit(TERM_PATTERN), 0),
+                    lambda t: F.length(t) >= MIN_TERM_LENGTH)
+
+
+def _asked(questions: DataFrame) -> DataFrame:
+    """(question_id, question) of non-blank questions."""
+    return (questions.where(F.col("question").isNotNull() & (strip_ws(F.col("question")) != ""))
+            .select("question_id", "question"))
+
+
 def query_terms(questions: DataFrame) -> DataFrame:
     """(question_id, terms): the terms of non-blank questions in query order."""
-    terms = F.filter(F.regexp_extract_all(F.lower(F.col("question")), F.lit(TERM_PATTERN), 0),
-                     lambda t: F.length(t) >= MIN_TERM_LENGTH)
-    return (questions.where(F.col("question").isNotNull() & (strip_ws(F.col("question")) != ""))
-            .select("question_id", terms.alias("terms")))
+    return _asked(questions).select("question_id", _query_terms(F.col("question")).alias("terms"))
 
 
 # Every overlapping run of three characters, found in one regular-expression pass.
@@ -241,12 +249,14 @@ def sop_naive_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K)
     steps read them.
     """
     spark = docs.sparkSession
-    asked = query_terms(questions).withColumn("terms", F.array_sort("terms"))
+    # One string, which is smaller than a list: terms hold no blanks.
+    asked = (query_terms(questions).where(F.size("terms") > 0)
+             .withColumn("terms", F.array_join(F.array_sort("terms"), " ")))
     queries = asked.groupBy("terms").agg(F.min("question_id").alias("query"))
     documents = materialize(spark, _vectors(
         word_counts(indexed_documents(docs).select("path", "body")).withColumnRenamed("n", "weight"),
         F.first("chars"), "path", "chars").drop("chars"), "procedure_words")
-    wanted = (queries.select("query", F.explode("terms").alias("term"))
+    wanted = (queries.select("query", F.explode(F.split("terms", " ")).alias("term"))
               .groupBy("query", "term").agg(F.count(F.lit(1)).alias("times")))
     holding = words_holding(wanted, documents.select(F.explode("vector.term").alias("word")))
     weights = (wanted.join(holding, "term").groupBy("query", F.col("word").alias("term"))
@@ -257,11 +267,31 @@ def sop_naive_search(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K)
             .select("question_id", "rank", "path", F.round("score", 4).alias("score")))
 
 
+# Hash values that paths are told apart by, before texts are shuffled.
+PATH_HASHES = 2**18
+
+
+def bodies_of(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """(path, body) of the indexed documents that ``hits`` name, and of few others.
+
+    Texts are large and mostly not hit, so they are dropped where they are read, before any
+    shuffle. Every task gets the hash values of the paths that are hit: at most ``PATH_HASHES``
+    numbers however many hits there are.
+    """
+    hashed = F.pmod(F.xxhash64("path"), F.lit(PATH_HASHES)).alias("hashed")
+    return (indexed_documents(docs).select("path", "body", hashed)
+            .join(F.broadcast(hits.select(hashed).distinct()), "hashed", "left_semi").drop("hashed"))
+
+
 def sop_snippets(docs: DataFrame, questions: DataFrame, hits: DataFrame) -> DataFrame:
-    """A 320-character snippet of each hit, centred on the first query term found."""
-    terms = query_terms(questions).withColumnRenamed("terms", "_t")
-    body = indexed_documents(docs).select("path", "body")
-    rows = hits.join(terms, "question_id").join(body, "path")
+    """A 320-character snippet of each hit, centred on the first query term found.
+
+    The hits are written to the shared folder, as two steps read them. Questions are joined as
+    texts, which are smaller than lists of their terms.
+    """
+    hits = materialize(docs.sparkSession, hits.select("question_id", "rank", "path"), "search_hits")
+    rows = (hits.join(_asked(questions), "question_id").join(bodies_of(docs, hits), "path")
+            .withColumn("_t", _query_terms(F.col("question"))))
     lb = F.lower(F.col("body"))
     found = F.filter(F.transform(F.col("_t"), lambda t: F.position(t, lb)), lambda p: p > 0)
     start = F.coalesce(F.greatest(F.get(found, 0) - 1 - SNIPPET_LEAD, F.lit(0)), F.lit(0))
@@ -272,6 +302,19 @@ def sop_snippets(docs: DataFrame, questions: DataFrame, hits: DataFrame) -> Data
                        F.when(more, F.concat(text, F.lit("..."))).otherwise(text).alias("snippet"))
 
 
+def sop_search_snippets(docs: DataFrame, questions: DataFrame, top_k: int = TOP_K) -> DataFrame:
+    """The snippets of every question's search hits.
+
+    Each different text is searched, and its snippets cut, once for all questions that ask it.
+    """
+    asked = _asked(questions)
+    once = materialize(docs.sparkSession, asked.groupBy("question").agg(F.min("question_id").alias("question_id")),
+                       "different_questions")
+    snippets = sop_snippets(docs, once, sop_naive_search(docs, once, top_k))
+    return (asked.join(once.join(snippets, "question_id").drop("question_id"), "question")
+            .select("question_id", "rank", "path", "snippet"))
+
+
 SOP_INDEX_SQL = r"""
 WITH d AS (SELECT * FROM sop_documents
            WHERE regexp_matches(lower(path), '\.(md|txt)$')

@@ -1,5 +1,6 @@
 """Procedure search, snippets, question tagging and ERP layout on built inputs."""
 
+import os
 import re
 
 from builders import frame, utc
@@ -303,6 +304,38 @@ def test_snippets_of_long_questions(spark, monkeypatch):
     assert got == want
 
 
+def _shuffle_files(spark):
+    """The session's shuffle files and their sizes."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = [f for f in disk.getAllFiles().mkString("\n").split("\n") if f.endswith(".data")]
+    return {f: os.path.getsize(f) for f in files if os.path.exists(f)}
+
+
+def test_snippets_leave_texts_without_hits_where_they_are(spark):
+    # Made-up texts that do not compress. One of 200 is hit.
+    docs = frame(spark, schemas.SOP_DOCUMENTS, [
+        dict(path=f"p/{i:03d}.md", body=f"freezer{i} " + os.urandom(5_000).hex(), modified_at=utc(2025, 1, 1))
+        for i in range(200)])
+    qs = frame(spark, schemas.QUESTIONS, [dict(question_id=1, question="freezer7", asked_at=utc(2025, 1, 1))])
+    hits = spark.createDataFrame([(1, 1, "p/007.md")], "question_id long, rank int, path string")
+    before = _shuffle_files(spark)
+    rows = retrieval.sop_snippets(docs, qs, hits).collect()
+    written = sum(size for f, size in _shuffle_files(spark).items() if f not in before)
+    assert [r.path for r in rows] == ["p/007.md"] and rows[0].snippet.startswith("freezer7 ")
+    assert written < 200_000
+
+
+def test_questions_of_one_text_get_the_same_snippets(spark, monkeypatch):
+    docs, qs = _frames(spark)
+    again = qs.withColumn("question_id", qs.question_id + 10)
+    want = {(r.question_id + more, r.rank, r.path, r.snippet) for more in (0, 10)
+            for r in retrieval.sop_snippets(docs, qs, retrieval.sop_naive_search(docs, qs)).collect()}
+    # With a single hash value no text is left out early, which must not change a snippet.
+    monkeypatch.setattr(retrieval, "PATH_HASHES", 1)
+    got = [tuple(r) for r in retrieval.sop_search_snippets(docs, qs.unionByName(again)).collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
+
+
 def test_tfidf_search_is_the_same_in_one_block_and_in_many(spark, monkeypatch):
     _, _, docs, qs = _long_questions(spark, monkeypatch)
     many = {(r.question_id, r.rank): (r.path, r.score) for r in retrieval.sop_tfidf_search(docs, qs).collect()}
